@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from paddock.operators.merge import upsert_all
+from paddock.operators.merge import insert_missing, upsert_all
 from paddock.sources.files import path_exists, remove_tree
 
 MAX_PRUNING_LITERALS = 10_000
@@ -90,12 +90,14 @@ def upsert_partitioned(
     keys: Sequence[str],
     partition_col: str,
     key_fixes_partition: bool = True,
+    insert_only: bool = False,
 ) -> bool:
     """Merge ``source`` into the table at ``path`` by ``keys``.
 
     Creates the table on first load. Otherwise reads only the partitions the
     source touches, replaces matched rows, inserts new ones, and writes those
-    partitions back with dynamic overwrite. When the key does not determine
+    partitions back with dynamic overwrite; with ``insert_only`` existing keys
+    keep their row. When the key does not determine
     the partition (a row may move), the partitions where the source keys live
     now are touched as well. Returns True when the table was created.
     """
@@ -108,21 +110,50 @@ def upsert_partitioned(
         where_now = target.select(*keys, partition_col).join(source.select(*keys), list(keys), "left_semi")
         touched = touched.unionByName(where_now.select(partition_col))
     affected = restrict_to(target, partition_col, touched)
-    merged = upsert_all(affected, source.select(*target.columns), keys)
+    merge = insert_missing if insert_only else upsert_all
+    merged = merge(affected, source.select(*target.columns), keys)
     replace_partitions(merged, path, [partition_col])
     return False
 
 
-def stage_and_replace(spark: SparkSession, df: DataFrame, path: str, staging: str) -> None:
+def stage_and_replace(
+    spark: SparkSession, df: DataFrame, path: str, staging: str, partition_by: Sequence[str] = ()
+) -> None:
     """Replace a table with a query that reads the same table.
 
     The result is written to a staging folder first, which also cuts the
     lineage, then copied over the table; the staging folder is removed.
     """
     df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    write_table(spark.read.parquet(staging), path, partition_by)
     remove_tree(spark, staging)
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def partition_column_last(df: DataFrame, column: str) -> DataFrame:
+    """Move the partition column to the end, the order a positional insert expects."""
+    return df.select(*[c for c in df.columns if c != column], column)
+
+
+def insert_overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Dynamic partition overwrite of a catalog table by position.
+
+    ``insertInto`` ignores the writer's overwrite-mode option, so the session
+    setting is switched for the statement and restored afterwards.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+
+
+def drop_partitions(spark: SparkSession, table: str, column: str, values: list) -> None:
+    """``ALTER TABLE ... DROP IF EXISTS PARTITION`` for each value; absent ones are fine."""
+    for v in values:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = {int(v)})")

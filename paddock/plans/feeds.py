@@ -224,6 +224,23 @@ FEED_SPECS: dict[str, Feed] = {
 }
 
 
-def processed_columns(feed: str, df: DataFrame) -> list[str]:
-    """Business columns of a processed table, without stamps and partition helper."""
-    return [c for c in df.columns if c not in STAMPS and c != BUCKET]
+# Business columns of each processed table, in table order; the stamps follow.
+BUSINESS_COLUMNS = {
+    "circuits": ["circuit_id", "circuit_ref", "name", "location", "country", "latitude", "longitude", "altitude", "env"],
+    "races": ["race_id", "race_year", "round", "circuit_id", "name", "date", "time", "race_timestamp"],
+    "constructors": ["constructor_id", "constructor_ref", "name", "nationality"],
+    "drivers": ["driver_id", "driver_ref", "number", "code", "name", "dob", "nationality"],
+    "results": [
+        "result_id", "race_id", "driver_id", "constructor_id", "number", "grid", "position", "position_text",
+        "position_order", "points", "laps", "time", "milliseconds", "fastest_lap", "rank", "fastest_lap_time",
+        "fastest_lap_speed",
+    ],
+    "pit_stops": ["race_id", "driver_id", "stop", "lap", "time", "duration", "milliseconds"],
+    "lap_times": ["race_id", "driver_id", "lap", "position", "time", "milliseconds"],
+    "qualifying": ["qualify_id", "race_id", "driver_id", "constructor_id", "number", "position", "q1", "q2", "q3"],
+}
+
+
+def table_columns(feed: str) -> list[str]:
+    """Columns of a processed table in order: business columns, then stamps."""
+    return BUSINESS_COLUMNS[feed] + list(STAMPS)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.keys import duplicate_keys
 from paddock.operators.tables import read_table, upsert_partitioned, write_table
-from paddock.plans.feeds import BUCKET, FEED_SPECS, STAMPS
+from paddock.plans.feeds import BUCKET, FEED_SPECS, STAMPS, table_columns
 from paddock.sources.landing import FEEDS
 from paddock.workspace import Workspace
 
@@ -88,9 +88,12 @@ def load_delivery(
 def read_processed(spark: SparkSession, ws: Workspace, feed: str, with_bucket: bool = False) -> DataFrame | None:
     """A processed table as stored, without the partition helper column."""
     df = read_table(spark, table_path(ws, feed))
-    if df is None or with_bucket or BUCKET not in df.columns:
-        return df
-    return df.drop(BUCKET)
+    if df is None:
+        return None
+    cols = table_columns(feed)
+    if with_bucket and BUCKET in df.columns:
+        cols = cols + [BUCKET]
+    return df.select(*cols)
 
 
 def load_feed_history(
@@ -114,13 +117,14 @@ def ingest_all(
     file_date: str,
     data_source: str = "",
     count: bool = True,
+    feeds=FEEDS,
 ) -> list[LoadResult]:
-    """Load all eight feeds of one delivery date in one session.
+    """Load all eight feeds (or ``feeds``) of one delivery date in one session.
 
     Feeds load one after another and the first failure stops the run.
     """
     out = []
-    for feed in FEEDS:
+    for feed in feeds:
         out.append(load_delivery(spark, landing, ws, feed, file_date, data_source, count_read=count))
     return out
 

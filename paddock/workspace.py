@@ -38,11 +38,15 @@ class Workspace:
     """
 
     root: str
+    owned: bool = False
 
     @classmethod
     def create(cls, spark: SparkSession, label: str = "run") -> "Workspace":
-        """A fresh, empty workspace under the shared checkpoint folder."""
-        return cls(f"{shared_root(spark)}/paddock-{label}-{uuid.uuid4().hex[:12]}")
+        """A fresh, empty workspace under the shared checkpoint folder.
+
+        It is marked as made by this run, which allows clearing it.
+        """
+        return cls(f"{shared_root(spark)}/paddock-{label}-{uuid.uuid4().hex[:12]}", owned=True)
 
     @property
     def processed(self) -> str:
@@ -63,4 +67,6 @@ class Workspace:
 
     def remove(self, spark: SparkSession) -> None:
         """Delete the whole workspace; only for workspaces made by this run."""
+        if not self.owned:
+            raise PermissionError("only a workspace created in this run can be removed")
         remove_tree(spark, self.root)
