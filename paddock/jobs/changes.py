@@ -169,7 +169,7 @@ def results_partition_drop(spark: SparkSession, folder: str, file_date: str = DE
     if buckets:
         current = spark.table(table)
         touched = current.filter(F.col(BUCKET).isin(buckets))
-        remaining = touched.join(named.select("race_id"), "race_id", "left_anti")
+        remaining = touched.join(named.select("race_id"), "race_id", "left_anti").select(*current.columns)
         staging = ws.staging("results_drop")
         remaining.write.parquet(staging)
         remaining = spark.read.parquet(staging)

@@ -218,6 +218,23 @@ def scored_rows(results: DataFrame, races: DataFrame, drivers: DataFrame, constr
 
 
 def scored_results_replay(landing, clock: Column | None = None) -> DataFrame:
+    """The scored table as after merging every delivery of ``landing`` in order."""
+    return scored_from_rows(
+        landing.rows("results"),
+        landing.rows("races"),
+        landing.rows("drivers"),
+        landing.rows("constructors"),
+        clock,
+    )
+
+
+def scored_from_rows(
+    results_raw: DataFrame,
+    races_raw: DataFrame,
+    drivers_raw: DataFrame,
+    constructors_raw: DataFrame,
+    clock: Column | None = None,
+) -> DataFrame:
     """The scored table as after merging every delivery in order, in one pass.
 
     Per (race, driver) the deliveries that carry it are events: the key
@@ -226,23 +243,23 @@ def scored_results_replay(landing, clock: Column | None = None) -> DataFrame:
     last event qualifies; season, team and name come from the first
     qualifying event after its last removal, position and points from the
     last event. One aggregation per key instead of one merge per delivery.
+    A delivery without a dimension snapshot sees the latest earlier one.
     """
     now = clock if clock is not None else F.current_timestamp()
-    per_delivery = _one_result_per_car(FEED_SPECS["results"].project(landing.rows("results")))
+    per_delivery = _one_result_per_car(FEED_SPECS["results"].project(results_raw))
     ev = per_delivery.select("file_date", "race_id", "driver_id", "constructor_id", "position", "points")
+    raw = {"races": races_raw, "drivers": drivers_raw, "constructors": constructors_raw}
 
     def snap(feed, cols):
         spec = FEED_SPECS[feed]
-        df = spec.dedupe(spec.project(landing.rows(feed)))
+        df = spec.dedupe(spec.project(raw[feed]))
         return df.select(F.col("file_date").alias(f"{feed}_date"), *cols)
 
-    dim_dates = {
-        feed: landing.rows(feed).select(F.col("file_date").alias("dim_date")).distinct()
-        for feed in ("races", "drivers", "constructors")
-    }
     ev_dates = ev.select("file_date").distinct()
-    for feed, dd in dim_dates.items():
-        # The snapshot a delivery sees: the latest one delivered on or before it.
+    for feed, rows in raw.items():
+        dd = rows.select(F.col("file_date").alias("dim_date")).distinct()
+        # The snapshot a delivery sees: the latest one delivered on or before
+        # it. Both sides hold one row per delivery date.
         m = (
             ev_dates.join(dd, F.col("dim_date") <= F.col("file_date"))
             .groupBy("file_date")

@@ -278,17 +278,16 @@ def register_layers(spark: SparkSession, ws: Workspace, processed_db: str, prese
     """Create the two databases at the layer folders and name every stored table."""
     for db, loc in ((processed_db, ws.processed), (presentation_db, ws.presentation)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{loc}'")
-    for t in FEEDS:
-        path = f"{ws.processed}/{t}"
-        if read_table(spark, path) is not None:
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {processed_db}.{t} USING parquet LOCATION '{path}'")
-            spark.catalog.recoverPartitions(f"{processed_db}.{t}")
-    for t in PRESENTATION_TABLES:
-        path = presentation_path(ws, t)
-        if read_table(spark, path) is not None:
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {presentation_db}.{t} USING parquet LOCATION '{path}'")
-            if t != "calculated_race_results":
-                spark.catalog.recoverPartitions(f"{presentation_db}.{t}")
+    stored = [(processed_db, t, f"{ws.processed}/{t}", FEED_SPECS[t].partition_by is not None) for t in FEEDS]
+    stored += [
+        (presentation_db, t, presentation_path(ws, t), t != "calculated_race_results") for t in PRESENTATION_TABLES
+    ]
+    for db, t, path, partitioned in stored:
+        if read_table(spark, path) is None:
+            continue
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{t} USING parquet LOCATION '{path}'")
+        if partitioned:
+            spark.catalog.recoverPartitions(f"{db}.{t}")
 
 
 def rebuild_layers(

@@ -43,6 +43,7 @@ class TableLanding:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = tables or {}
+        self._dates: dict[str, frozenset[str]] = {}
 
     def path(self, feed: str) -> str:
         return self.tables.get(feed, f"{self.root}/{feed}.parquet")
@@ -54,17 +55,25 @@ class TableLanding:
     def upto(self, feed: str, file_date: str) -> DataFrame:
         return self.rows(feed).filter(F.col("file_date") <= F.lit(file_date))
 
+    def feed_dates(self, feed: str) -> frozenset[str]:
+        """Delivery dates present in one feed (one small job, remembered)."""
+        if feed not in self._dates:
+            rows = self.rows(feed).select("file_date").distinct().collect()
+            self._dates[feed] = frozenset(r[0] for r in rows if r[0] is not None)
+        return self._dates[feed]
+
     def delivery(self, feed: str, file_date: str) -> DataFrame | None:
         """The rows of one delivery, or None when the date has none."""
-        df = self.rows(feed).filter(F.col("file_date") == F.lit(file_date))
-        return None if df.isEmpty() else df
+        if file_date not in self.feed_dates(feed):
+            return None
+        return self.rows(feed).filter(F.col("file_date") == F.lit(file_date))
 
     def dates(self) -> list[str]:
         """All delivery dates, ascending (a handful of values per year)."""
         found: set[str] = set()
         for feed in FEEDS:
-            found.update(r[0] for r in self.rows(feed).select("file_date").distinct().collect())
-        return sorted(d for d in found if d is not None)
+            found.update(self.feed_dates(feed))
+        return sorted(found)
 
 
 @dataclass(frozen=True)
