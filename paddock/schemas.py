@@ -150,3 +150,8 @@ RAW_SCHEMAS = {
     "lap_times": LAP_TIMES,
     "qualifying": QUALIFYING,
 }
+
+
+def with_file_date(feed: str) -> T.StructType:
+    """A feed's declared schema plus the ``file_date`` column of its delivery."""
+    return T.StructType(list(RAW_SCHEMAS[feed].fields) + [T.StructField("file_date", T.StringType())])

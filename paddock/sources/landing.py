@@ -131,7 +131,7 @@ class RawLanding:
         frames = [self.delivery(feed, d) for d in self.dates()]
         frames = [f for f in frames if f is not None]
         if not frames:
-            return self.spark.createDataFrame([], schemas.RAW_SCHEMAS[feed].add("file_date", "string"))
+            return self.spark.createDataFrame([], schemas.with_file_date(feed))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

@@ -35,7 +35,7 @@ BATCH = "batch_id"
 
 def delivery_stream(spark: SparkSession, folder: str, feed: str, max_files: int | None = None) -> DataFrame:
     """A streaming read of one feed's landing folder, typed by the declared schema."""
-    schema = schemas.RAW_SCHEMAS[feed].add("file_date", "string")
+    schema = schemas.with_file_date(feed)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
