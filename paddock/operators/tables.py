@@ -45,18 +45,34 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         return None
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows of one output partition into few tasks before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows
+    for. The rebalance hint lets adaptive execution split a large partition
+    over several tasks and merge small ones, so files stay few and sized.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Create or fully replace a table."""
-    w = df.write.mode("overwrite")
+    w = clustered(df, partition_by).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; others keep their files."""
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = False) -> None:
+    """Replace only the partitions present in ``df``; others keep their files.
+
+    ``cluster`` rebalances rows by partition first; an upsert does not need
+    it, since the partitions it rewrites are read file by file and each task
+    already writes into one partition.
+    """
     (
-        df.write.mode("overwrite")
+        (clustered(df, partition_by) if cluster else df)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

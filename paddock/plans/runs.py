@@ -139,7 +139,7 @@ def update_race_results(spark: SparkSession, landing, ws: Workspace, file_date:
     if read_table(spark, path) is None:
         write_table(rr, path, ["race_year"])
     else:
-        replace_partitions(rr, path, ["race_year"])
+        replace_partitions(rr, path, ["race_year"], cluster=True)
 
 
 def update_standings(spark: SparkSession, ws: Workspace, seasons: list[int]) -> None:
@@ -156,7 +156,7 @@ def update_standings(spark: SparkSession, ws: Workspace, seasons: list[int]) ->
         if read_table(spark, path) is None:
             write_table(out, path, ["race_year"])
         else:
-            replace_partitions(out, path, ["race_year"])
+            replace_partitions(out, path, ["race_year"], cluster=True)
 
 
 def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Column) -> None:

@@ -56,11 +56,26 @@ class TableLanding:
         return self.rows(feed).filter(F.col("file_date") <= F.lit(file_date))
 
     def feed_dates(self, feed: str) -> frozenset[str]:
-        """Delivery dates present in one feed (one small job, remembered)."""
-        if feed not in self._dates:
-            rows = self.rows(feed).select("file_date").distinct().collect()
-            self._dates[feed] = frozenset(r[0] for r in rows if r[0] is not None)
-        return self._dates[feed]
+        """Delivery dates present in one feed, remembered.
+
+        The dates of all feeds are found in one job over the ``file_date``
+        column alone; the result has one row per feed and date.
+        """
+        if not self._dates:
+            present = [f for f in FEEDS if f in self.tables or path_exists(self.spark, self.path(f))]
+            self._dates = {f: frozenset() for f in FEEDS}
+            if not present:
+                return self._dates[feed]
+            parts = [self.rows(f).select(F.lit(f).alias("feed"), "file_date").distinct() for f in present]
+            both = parts[0]
+            for p in parts[1:]:
+                both = both.unionByName(p)
+            found: dict[str, set[str]] = {f: set() for f in FEEDS}
+            for r in both.collect():
+                if r.file_date is not None:
+                    found[r.feed].add(r.file_date)
+            self._dates = {f: frozenset(v) for f, v in found.items()}
+        return self._dates.get(feed, frozenset())
 
     def delivery(self, feed: str, file_date: str) -> DataFrame | None:
         """The rows of one delivery, or None when the date has none."""

@@ -113,3 +113,76 @@ def test_results_stream_survives_restarts_and_repeats(spark, odd):
 def test_race_bucket_groups_neighbouring_races(spark):
     df = spark.createDataFrame([(1,), (999,), (1000,), (123456,)], "race_id long")
     assert [r[0] for r in df.select(race_bucket(F.col("race_id"), 1000)).collect()] == [0, 0, 1, 123]
+
+
+def test_batch_counts_equal_whole_history_answers(spark, odd):
+    from paddock.jobs import loading
+
+    land = TableLanding(spark, odd)
+    last = land.dates()[-1]
+    counts = {r.table_name: r.rows for r in loading.process_batch(spark, odd, last).collect()}
+    rr = marts.race_results_from_landing(land)
+    assert counts["race_results"] == rr.count()
+    assert counts["driver_standings"] == marts.driver_standings(rr).count()
+    assert counts["constructor_standings"] == marts.constructor_standings(rr).count()
+    assert counts["calculated_race_results"] == marts.scored_results_replay(land).count()
+    assert counts["results"] == marts.processed_results(land.rows("results")).count()
+    for feed in ("circuits", "races", "constructors", "drivers"):
+        snap = land.rows(feed).filter(F.col("file_date") == last)
+        assert counts[feed] == snap.dropDuplicates([snap.columns[0]]).count(), feed
+    for feed, key in (("lap_times", ["raceId", "driverId", "lap"]), ("pit_stops", ["raceId", "driverId", "stop"])):
+        assert counts[feed] == land.rows(feed).dropDuplicates(key).count(), feed
+    assert counts["qualifying"] == land.rows("qualifying").dropDuplicates(["qualifyId"]).count()
+
+    loads = {r.feed: (r.rows_read, r.rows_after) for r in loading.ingest_all_feeds(spark, odd, last).collect()}
+    for feed, (read, after) in loads.items():
+        assert read == land.rows(feed).filter(F.col("file_date") == last).count(), feed
+        assert after == counts[feed], feed
+
+
+def test_seasons_partitions_are_listed_and_pruned(spark, odd):
+    from paddock.jobs import tables
+
+    ws = Workspace.create(spark, "test-seasons")
+    path = ws.path("rr")
+    marts.race_results_from_landing(TableLanding(spark, odd)).write.partitionBy("race_year").parquet(path)
+    db = "seasons_" + ws.root.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{ws.path('catalog')}'")
+    spark.sql(f"CREATE TABLE {db}.rr USING parquet LOCATION '{path}'")
+    spark.catalog.recoverPartitions(f"{db}.rr")
+    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {db}.rr").collect()]
+    assert "race_year=2020" in parts
+    plan = spark.read.parquet(path).filter("race_year = 2020")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(race_year" in plan
+    counts = {r.race_year: r.rows for r in tables.partitioned_race_results_scan(spark, odd).collect()}
+    assert sum(counts.values()) == spark.read.parquet(path).count()
+
+
+def test_raw_landing_round_trip(spark):
+    """Raw files in each native format load like the Parquet landing."""
+    from paddock.sources.landing import RAW_FORMATS, RawLanding
+
+    root = tempfile.mkdtemp(prefix="raw-")
+    circuits = spark.createDataFrame(
+        [(1, "ref", "Track, One", None, "X", 1.5, None, 10, "u"), (2, "r2", "Two", "Town ", "Y", None, 2.5, None, "u")],
+        "circuitId long, circuitRef string, name string, location string, country string, lat double, lng double, "
+        "alt int, url string",
+    )
+    # Spark's CSV writer trims by default; raw files keep their spaces.
+    circuits.coalesce(1).write.option("header", "true").option("ignoreTrailingWhiteSpace", "false").csv(f"{root}/2021-03-21/{RAW_FORMATS['circuits'].name}")
+    laps = spark.createDataFrame(
+        [(1, 1, 1, 1, "1:40.100", 100100), (1, 1, 2, 1, "1:39.900", 99900)],
+        "raceId long, driverId long, lap int, position int, time string, milliseconds int",
+    )
+    laps.repartition(2).write.csv(f"{root}/2021-03-21/{RAW_FORMATS['lap_times'].name}")
+    land = RawLanding(spark, root)
+    assert land.dates() == ["2021-03-21"]
+    assert land.delivery("circuits", "2021-03-28") is None
+    got = land.delivery("circuits", "2021-03-21").orderBy("circuitId").collect()
+    assert [(r.circuitId, r.name, r.location, r.lng, r.alt) for r in got] == [
+        (1, "Track, One", None, None, 10),
+        (2, "Two", "Town ", 2.5, None),
+    ]
+    ws = Workspace.create(spark, "test-raw")
+    load_delivery(spark, land, ws, "lap_times", "2021-03-21")
+    assert read_processed(spark, ws, "lap_times").count() == 2
