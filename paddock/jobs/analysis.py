@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.jobs.common import landing
-from paddock.plans import marts, reports
+from paddock.plans import marts, pace, reports
 
 
 def scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,9 @@ def top_driver_trend(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
 
 def top_team_trend(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return reports.top_team_trend(scored(spark, folder), k)
+
+
+def lap_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and driver: timed laps, fastest, mean and total lap time (ms)."""
+    land = landing(spark, folder)
+    return pace.lap_pace(land.rows("lap_times"), land.rows("races"), land.rows("drivers"))

@@ -15,7 +15,6 @@ from paddock.operators.tables import (
     drop_partitions,
     insert_overwrite_partitions,
     partition_column_last,
-    read_table,
     replace_partitions,
     stage_and_replace,
     upsert_partitioned,
@@ -180,13 +179,3 @@ def results_partition_drop(spark: SparkSession, folder: str, file_date: str = DE
         remove_tree(spark, staging)
     return spark.table(table).select("result_id", "race_id")
 
-
-__all__ = [
-    "drivers_three_day_merge",
-    "scored_results_update",
-    "scored_results_delete",
-    "results_insert_missing",
-    "results_partition_overwrite",
-    "results_partition_drop",
-    "read_table",
-]

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.jobs.common import DEFAULT_DATE, landing, workspace
 from paddock.plans import runs
 from paddock.plans.ingest import ingest_all, load_feed_history
-from paddock.sources.landing import FEEDS
 
 
 def _feed_job(feed: str):
@@ -84,19 +83,3 @@ def rebuild_layers(spark: SparkSession, folder: str) -> DataFrame:
     rows = runs.rebuild_layers(spark, land, ws, f"processed_{tag}", f"presentation_{tag}")
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
-
-__all__ = [
-    "ingest_circuits",
-    "ingest_races",
-    "ingest_constructors",
-    "ingest_drivers",
-    "ingest_results",
-    "ingest_pit_stops",
-    "ingest_lap_times",
-    "ingest_qualifying",
-    "ingest_all_feeds",
-    "process_batch",
-    "backfill_batches",
-    "rebuild_layers",
-    "FEEDS",
-]

@@ -79,11 +79,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cl
     )
 
 
-def partition_values(df: DataFrame, column: str) -> list:
-    """Distinct partition values of a (delivery-sized) frame, on the driver."""
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
-
-
 def restrict_to(target: DataFrame, column: str, values_df: DataFrame) -> DataFrame:
     """Rows of ``target`` whose ``column`` value occurs in ``values_df``.
 
@@ -145,10 +140,6 @@ def stage_and_replace(
     remove_tree(spark, staging)
 
 
-def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def partition_column_last(df: DataFrame, column: str) -> DataFrame:
     """Move the partition column to the end, the order a positional insert expects."""
     return df.select(*[c for c in df.columns if c != column], column)

@@ -127,8 +127,3 @@ def ingest_all(
     for feed in feeds:
         out.append(load_delivery(spark, landing, ws, feed, file_date, data_source, count_read=count))
     return out
-
-
-def held_rows(spark: SparkSession, ws: Workspace, feed: str) -> int:
-    df = read_table(spark, table_path(ws, feed))
-    return 0 if df is None else df.count()

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import full_name, position_score, win_flag
+from paddock.functions.columns import position_score, win_flag
+from paddock.operators.joins import affected_slice
 from paddock.operators.keys import latest_per_key
 from paddock.plans.feeds import FEED_SPECS, _one_result_per_car
 
@@ -75,12 +76,6 @@ def current_rows(feed: str, raw: DataFrame) -> DataFrame:
     return latest_per_key(spec.project(raw), list(spec.key))
 
 
-def snapshot(feed: str, raw: DataFrame, file_date: str) -> DataFrame:
-    """One delivery's snapshot of a dimension, in processed column names."""
-    spec = FEED_SPECS[feed]
-    return spec.dedupe(spec.project(raw.filter(F.col("file_date") == F.lit(file_date))))
-
-
 # ---------------------------------------------------------------- race_results
 
 
@@ -159,14 +154,10 @@ def race_results_from_landing(landing, upto: str | None = None, clock: Column |
     )
 
 
-def seasons_of_delivery(race_results_df: DataFrame, file_date: str) -> DataFrame:
-    """Seasons that one delivery touches: distinct race_year of its rows."""
-    return race_results_df.filter(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
-
-
 def season_slice(race_results_df: DataFrame, file_date: str) -> DataFrame:
     """Every row, from any delivery, of the seasons a delivery touches (semi join)."""
-    return race_results_df.join(seasons_of_delivery(race_results_df, file_date), "race_year", "left_semi")
+    batch = race_results_df.filter(F.col("file_date") == F.lit(file_date))
+    return affected_slice(race_results_df, "race_year", batch)
 
 
 # ---------------------------------------------------------------- standings

@@ -482,3 +482,29 @@ SELECT resultId AS result_id, raceId AS race_id,
        CAST(NULL AS FLOAT) AS fastest_lap_speed, points
 FROM results
 """
+
+LAP_PACE_SQL = """
+WITH laps AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC) AS rn
+        FROM lap_times) WHERE rn = 1
+),
+cur_races AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY raceId ORDER BY file_date DESC) AS rn FROM races) WHERE rn = 1
+),
+cur_drivers AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY driverId ORDER BY file_date DESC) AS rn FROM drivers) WHERE rn = 1
+),
+agg AS (
+    SELECT r.year AS race_year, l.driverId AS driver_id, count(*) AS laps, min(l.milliseconds) AS fastest_ms,
+           avg(CAST(l.milliseconds AS DOUBLE)) AS mean_ms, sum(CAST(l.milliseconds AS BIGINT)) AS total_ms
+    FROM laps l JOIN cur_races r ON l.raceId = r.raceId
+    WHERE l.milliseconds IS NOT NULL
+    GROUP BY r.year, l.driverId
+)
+SELECT a.race_year, a.driver_id, d.name.forename || ' ' || d.name.surname AS driver_name,
+       a.laps, a.fastest_ms, a.mean_ms, a.total_ms
+FROM agg a LEFT JOIN cur_drivers d ON a.driver_id = d.driverId
+"""
