@@ -163,7 +163,8 @@ def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Colu
     """Merge one delivery into calculated_race_results (see module notes)."""
     path = presentation_path(ws, "calculated_race_results")
     target = read_table(spark, path)
-    if target is None:
+    created = target is None
+    if created:
         # The typed table exists before the first merge and governs its types.
         write_table(spark.createDataFrame([], marts.SCORED_DDL), path)
         target = read_table(spark, path)
@@ -175,6 +176,15 @@ def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Colu
         read_processed(spark, ws, "constructors"),
     )
     keys = ["race_id", "driver_id"]
+    if created:
+        # Nothing to match yet: every qualifying row is an insert.
+        first = src.select(
+            *[c for c in marts.SCORED_COLUMNS if c not in ("created_date", "updated_date")],
+            clock.alias("created_date"),
+            F.lit(None).cast("timestamp").alias("updated_date"),
+        )
+        first.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields]).write.mode("append").parquet(path)
+        return
     check_unambiguous(target, src, keys)
     merged = upsert_columns(
         target,
