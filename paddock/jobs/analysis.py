@@ -47,3 +47,14 @@ def lap_pace(spark: SparkSession, folder: str) -> DataFrame:
     """Per season and driver: timed laps, fastest, mean and total lap time (ms)."""
     land = landing(spark, folder)
     return pace.lap_pace(land.rows("lap_times"), land.rows("races"), land.rows("drivers"))
+
+
+def pit_stop_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and driver: stops, races with a stop, fastest, mean and total stop time (ms)."""
+    land = landing(spark, folder)
+    return pace.pit_stop_pace(land.rows("pit_stops"), land.rows("races"), land.rows("drivers"))
+
+
+def position_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and driver name: classified finishes from the grid and places gained."""
+    return reports.position_gains(marts.race_results_from_landing(landing(spark, folder)))

@@ -42,3 +42,35 @@ def lap_pace(lap_times_raw: DataFrame, races_raw: DataFrame, drivers_raw: DataFr
     return agg.join(drivers, "driver_id", "left").select(
         "race_year", "driver_id", "driver_name", "laps", "fastest_ms", "mean_ms", "total_ms"
     )
+
+
+def current_stops(pit_stops_raw: DataFrame) -> DataFrame:
+    """Processed pit stops: per race, driver and stop the row of the latest delivery."""
+    spec = FEED_SPECS["pit_stops"]
+    return latest_per_key(spec.project(pit_stops_raw), list(spec.key))
+
+
+def pit_stop_pace(pit_stops_raw: DataFrame, races_raw: DataFrame, drivers_raw: DataFrame) -> DataFrame:
+    """Per season and driver: stops, races with a stop, fastest, mean and total stop time (ms).
+
+    ``milliseconds`` is the time stationary plus the pit-lane transit; stops
+    without it count as stops but not in the times.
+    """
+    stops = current_stops(pit_stops_raw)
+    races = current_rows("races", races_raw).select("race_id", "race_year")
+    drivers = current_rows("drivers", drivers_raw).select("driver_id", F.col("name").alias("driver_name"))
+    agg = (
+        stops.select("race_id", "driver_id", "milliseconds")
+        .join(races, "race_id")
+        .groupBy("race_year", "driver_id")
+        .agg(
+            F.count(F.lit(1)).alias("stops"),
+            F.count_distinct("race_id").alias("races"),
+            F.min("milliseconds").alias("fastest_ms"),
+            F.avg(F.col("milliseconds").cast("double")).alias("mean_ms"),
+            F.sum(F.col("milliseconds").cast("bigint")).alias("total_ms"),
+        )
+    )
+    return agg.join(drivers, "driver_id", "left").select(
+        "race_year", "driver_id", "driver_name", "stops", "races", "fastest_ms", "mean_ms", "total_ms"
+    )

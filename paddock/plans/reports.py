@@ -90,3 +90,17 @@ def top_team_trend(crr: DataFrame, k: int = 5, min_races: int = 100) -> DataFram
         .select("race_year", "team_name", "total_races", "total_points", "avg_points")
         .orderBy("race_year", F.desc("avg_points"), "team_name")
     )
+
+
+def position_gains(rr: DataFrame) -> DataFrame:
+    """Per season and driver name: classified finishes from the grid and places gained.
+
+    A pit-lane start (grid 0) and an unclassified finish (NULL position) do
+    not count; places gained is grid minus finishing position.
+    """
+    counted = rr.filter((F.col("grid") > 0) & F.col("position").isNotNull())
+    return counted.groupBy("race_year", "driver_name").agg(
+        F.count(F.lit(1)).alias("finishes"),
+        F.sum((F.col("grid") - F.col("position")).cast("bigint")).alias("places_gained"),
+        F.max((F.col("grid") - F.col("position")).cast("int")).alias("best_gain"),
+    )

@@ -508,3 +508,36 @@ SELECT a.race_year, a.driver_id, d.name.forename || ' ' || d.name.surname AS dri
        a.laps, a.fastest_ms, a.mean_ms, a.total_ms
 FROM agg a LEFT JOIN cur_drivers d ON a.driver_id = d.driverId
 """
+
+PIT_STOP_PACE_SQL = """
+WITH stops AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) AS rn
+        FROM pit_stops) WHERE rn = 1
+),
+cur_races AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY raceId ORDER BY file_date DESC) AS rn FROM races) WHERE rn = 1
+),
+cur_drivers AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY driverId ORDER BY file_date DESC) AS rn FROM drivers) WHERE rn = 1
+),
+agg AS (
+    SELECT r.year AS race_year, s.driverId AS driver_id, count(*) AS stops, count(DISTINCT s.raceId) AS races,
+           min(s.milliseconds) AS fastest_ms, avg(CAST(s.milliseconds AS DOUBLE)) AS mean_ms,
+           sum(CAST(s.milliseconds AS BIGINT)) AS total_ms
+    FROM stops s JOIN cur_races r ON s.raceId = r.raceId
+    GROUP BY r.year, s.driverId
+)
+SELECT a.race_year, a.driver_id, d.name.forename || ' ' || d.name.surname AS driver_name,
+       a.stops, a.races, a.fastest_ms, a.mean_ms, a.total_ms
+FROM agg a LEFT JOIN cur_drivers d ON a.driver_id = d.driverId
+"""
+
+POSITION_GAINS_SQL = _BASE + """
+SELECT race_year, driver_name, count(*) AS finishes, sum(CAST(grid - position AS BIGINT)) AS places_gained,
+       max(grid - position) AS best_gain
+FROM race_results WHERE grid > 0 AND position IS NOT NULL
+GROUP BY race_year, driver_name
+"""

@@ -16,6 +16,8 @@ PURE = [
     (analysis.top_driver_trend, sql.TOP_DRIVER_TREND_SQL),
     (analysis.top_team_trend, sql.TOP_TEAM_TREND_SQL),
     (analysis.lap_pace, sql.LAP_PACE_SQL),
+    (analysis.pit_stop_pace, sql.PIT_STOP_PACE_SQL),
+    (analysis.position_gains, sql.POSITION_GAINS_SQL),
     (exploration.duplicate_result_keys, sql.DUPLICATE_RESULT_KEYS_SQL),
     (exploration.rows_per_race, sql.ROWS_PER_RACE_SQL),
     (exploration.feed_race_profile, sql.FEED_RACE_PROFILE_SQL),
