@@ -64,32 +64,45 @@ def ranked_teams(crr: DataFrame, min_races: int = 100) -> DataFrame:
     )
 
 
-def _trend(crr: DataFrame, top: DataFrame, entity: str) -> DataFrame:
-    # NULL names form a group of their own everywhere else, so they match
-    # null-safely here too. The top list is a handful of rows.
-    t = top.select(F.col(entity).alias("_top"))
-    picked = crr.join(t, crr[entity].eqNullSafe(t["_top"]), "left_semi")
-    return _measures(picked, ["race_year", entity])
+def _top_trend(crr: DataFrame, entity: str, k: int, min_races: int) -> DataFrame:
+    """Yearly measures of the names ranked ``k`` or better, from one pass over ``crr``.
+
+    The yearly counts and sums are aggregated once; the all-time measures
+    and ranks are folded from those yearly rows, so the scored rows are read
+    and shuffled a single time. Means are sums over counts, exactly the
+    mean of the integer scores. NULL names form a group of their own and
+    match null-safely.
+    """
+    yearly = crr.groupBy("race_year", entity).agg(
+        F.count(F.lit(1)).alias("total_races"),
+        F.sum(F.col("calculated_points").cast("bigint")).alias("total_points"),
+    )
+    overall = (
+        yearly.groupBy(entity)
+        .agg(F.sum("total_races").alias("n"), F.sum("total_points").alias("p"))
+        .filter(F.col("n") >= min_races)
+        .withColumn("rk", F.rank().over(Window.orderBy(F.desc(F.col("p") / F.col("n")))))
+        .filter(F.col("rk") <= k)
+        .select(F.col(entity).alias("_top"))
+    )
+    picked = yearly.join(overall, yearly[entity].eqNullSafe(overall["_top"]), "left_semi")
+    return picked.select(
+        "race_year",
+        entity,
+        "total_races",
+        "total_points",
+        (F.col("total_points") / F.col("total_races")).alias("avg_points"),
+    )
 
 
 def top_driver_trend(crr: DataFrame, k: int = 10, min_races: int = 50) -> DataFrame:
     """Yearly measures of the drivers ranked ``k`` or better (ties included)."""
-    top = ranked_drivers(crr, min_races).filter(F.col("driver_rank") <= k)
-    return (
-        _trend(crr, top, "driver_name")
-        .select("race_year", "driver_name", "total_races", "total_points", "avg_points")
-        .orderBy("race_year", F.desc("avg_points"), "driver_name")
-    )
+    return _top_trend(crr, "driver_name", k, min_races).orderBy("race_year", F.desc("avg_points"), "driver_name")
 
 
 def top_team_trend(crr: DataFrame, k: int = 5, min_races: int = 100) -> DataFrame:
     """Yearly measures of the teams ranked ``k`` or better (ties included)."""
-    top = ranked_teams(crr, min_races).filter(F.col("team_rank") <= k)
-    return (
-        _trend(crr, top, "team_name")
-        .select("race_year", "team_name", "total_races", "total_points", "avg_points")
-        .orderBy("race_year", F.desc("avg_points"), "team_name")
-    )
+    return _top_trend(crr, "team_name", k, min_races).orderBy("race_year", F.desc("avg_points"), "team_name")
 
 
 def position_gains(rr: DataFrame) -> DataFrame:
