@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.keys import duplicate_keys
-from paddock.operators.tables import read_table, upsert_partitioned, write_table
+from paddock.operators.tables import read_table, restrict_to, upsert_partitioned, write_table
 from paddock.plans.feeds import BUCKET, FEED_SPECS, STAMPS, table_columns
 from paddock.sources.landing import FEEDS
 from paddock.workspace import Workspace
@@ -79,7 +79,11 @@ def load_delivery(
         write_table(df, path, [spec.partition_by] if spec.partition_by else [])
     dupes = None
     if audit and feed == "results":
-        dupes = duplicate_keys(read_processed(spark, ws, "results"), ["race_id", "driver_id"]).count()
+        # A race and driver pair lives in its race's bucket, so a new
+        # duplicate can only appear in the buckets this delivery touched.
+        stored = read_processed(spark, ws, "results", with_bucket=True)
+        touched = restrict_to(stored, BUCKET, df.select(BUCKET))
+        dupes = duplicate_keys(touched, ["race_id", "driver_id"]).count()
         if dupes:
             log.warning("results after %s hold %d race/driver pairs twice", file_date, dupes)
     return LoadResult(feed, file_date, True, rows_read, dupes)
