@@ -29,21 +29,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the data files under ``path`` (recursively), skipping markers."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    it = fs.listFiles(hpath, True)
-    names = []
-    while it.hasNext():
-        p = it.next().getPath().toString()
-        base = p.rsplit("/", 1)[-1]
-        if not base.startswith(("_", ".")):
-            names.append(p)
-    return sorted(names)
-
-
 def file_stamps(spark: SparkSession, path: str) -> dict[str, int]:
     """Modification time of every data file under ``path``, by file path."""
     fs, hpath = _fs_and_path(spark, path)
