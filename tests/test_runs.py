@@ -186,3 +186,28 @@ def test_raw_landing_round_trip(spark):
     ws = Workspace.create(spark, "test-raw")
     load_delivery(spark, land, ws, "lap_times", "2021-03-21")
     assert read_processed(spark, ws, "lap_times").count() == 2
+
+
+def test_result_moving_to_another_race_leaves_one_row(spark):
+    """Keyed by result id alone, a re-sent result under another race replaces its old row."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    base = [
+        (1, 5, 1, 3, "2021-03-21"),
+        (2, 5, 2, 4, "2021-03-21"),
+        (1, 25000, 1, 2, "2021-03-28"),
+    ]
+    df = spark.createDataFrame(base, "resultId long, raceId long, driverId long, position int, file_date string")
+    cols = {
+        "constructorId": "bigint", "number": "int", "grid": "int", "positionText": "string", "positionOrder": "int",
+        "points": "float", "laps": "int", "time": "string", "milliseconds": "int", "fastestLap": "int", "rank": "int",
+        "fastestLapTime": "string", "fastestLapSpeed": "string", "statusId": "bigint",
+    }
+    for c, t in cols.items():
+        df = df.withColumn(c, F.lit(None).cast(t))
+    df.write.parquet(os.path.join(folder, "results.parquet"))
+    land = TableLanding(spark, folder)
+    ws = Workspace.create(spark, "test-move")
+    for d in land.dates():
+        load_delivery(spark, land, ws, "results", d)
+    got = sorted((r.result_id, r.race_id) for r in read_processed(spark, ws, "results").collect())
+    assert got == [(1, 25000), (2, 5)]
