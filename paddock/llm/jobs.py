@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm import decontamination, mixture, quality_rules, shards, simhash
+from paddock.llm import decontamination, language, main_text, mixture, quality_model, quality_rules, shards, simhash, url_rules, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,39 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and place in it for every document."""
     placed = shards.shard_documents(table(spark, folder, "documents"))
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Most likely language of every page, by text, markup and address."""
+    return language.page_languages(table(spark, folder, "pages"), table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of good quality for every document, learnt from the labels."""
+    return quality_model.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+#: Host, beginning of the path, and verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule and verdict for the address of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(table(spark, folder, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.main_texts(table(spark, folder, "pages"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from web archives that were written with all pages."""
+    return warc.archive_pages(table(spark, folder, "pages"))
