@@ -7,11 +7,12 @@ delivery holds duplicate or suspicious rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.jobs.common import landing
 from paddock.operators.joins import join_sides
+from paddock.operators.keys import rank_rows
 from paddock.plans import marts
 
 
@@ -195,8 +196,7 @@ def points_races_by_year_driver(spark: SparkSession, folder: str, years: tuple[i
 def season_driver_points_rank(spark: SparkSession, folder: str, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
     """Driver names ranked by points within each season; ties share a rank."""
     agg = points_races_by_year_driver(spark, folder, years)
-    w = Window.partitionBy("race_year").orderBy(F.desc("total_points"))
-    return agg.withColumn("rank", F.rank().over(w))
+    return rank_rows(agg, "rank", ["race_year"], [F.desc("total_points")], -F.floor(F.coalesce("total_points", F.lit(-1.0))))
 
 
 def first_circuits(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

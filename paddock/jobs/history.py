@@ -81,12 +81,12 @@ def _recorded(spark: SparkSession, folder: str, label: str) -> StoredHistory:
     return hist
 
 
-def drivers_history_start(spark: SparkSession, folder: str, ts: str = "2021-04-18") -> DataFrame:
-    """Current drivers adopted as version 0 of a stored history table."""
+def drivers_history_start(spark: SparkSession, folder: str, ts: str = "2021-04-18 00:00:00") -> DataFrame:
+    """Current drivers adopted as version 0, valid from ``ts`` (UTC), of a stored history table."""
     raw = landing(spark, folder).rows("drivers")
     current = latest_per_key(FEED_SPECS["drivers"].project(raw), KEYS).select(*COLUMNS)
     hist = StoredHistory(spark, workspace(spark, "history-start"))
-    hist.start(current, day_start_utc(F.lit(ts)))
+    hist.start(current, F.to_timestamp(F.lit(ts + " UTC"), F.lit("yyyy-MM-dd HH:mm:ss z")))
     return hist.rows()
 
 

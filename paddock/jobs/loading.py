@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.jobs.common import DEFAULT_DATE, landing, workspace
 from paddock.plans import runs
 from paddock.plans.ingest import ingest_all, load_feed_history
+from paddock.workspace import Workspace
 
 
 def _feed_job(feed: str):
@@ -75,11 +76,31 @@ def backfill_batches(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(sizes, "file_date string, table_name string, rows bigint")
 
 
+def _databases(ws: Workspace) -> tuple[str, str]:
+    """Names for the workspace's two databases."""
+    tag = ws.root.rsplit("-", 1)[-1]
+    return f"processed_{tag}", f"presentation_{tag}"
+
+
 def rebuild_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop and recreate both layers, reload every delivery; final table sizes."""
+    """Drop and recreate both layers, reload every delivery; final table sizes.
+
+    The first delivery is loaded and registered beforehand, so that there are
+    layers to rebuild.
+    """
     land = landing(spark, folder)
     ws = workspace(spark, "layers")
-    tag = ws.root.rsplit("-", 1)[-1]
-    rows = runs.rebuild_layers(spark, land, ws, f"processed_{tag}", f"presentation_{tag}")
+    databases = _databases(ws)
+    for date in land.dates()[:1]:
+        runs.process_batch(spark, land, ws, date, databases=databases)
+    rows = runs.rebuild_layers(spark, land, ws, *databases)
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
+
+def season_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasons of the tables split by season after all deliveries, as the catalog lists them."""
+    land = landing(spark, folder)
+    ws = workspace(spark, "seasons")
+    databases = _databases(ws)
+    runs.backfill(spark, land, ws, tables=(), feeds=runs.STAGE_FEEDS["standings"], stages=("standings",), databases=databases)
+    return runs.season_partitions(spark, databases)

@@ -45,3 +45,19 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def rows_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Row count per key."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def rank_rows(df: DataFrame, name: str, within: Sequence[str], order: Sequence[Column], coarse: Column) -> DataFrame:
+    """``df`` with ``rank()`` over ``within`` and ``order``, without one task per group.
+
+    ``coarse`` is a number that never falls along ``order``. Rows are counted
+    by it, the counts are summed up in order, and only rows with the same
+    number are sorted together.
+    """
+    binned = df.withColumn("_bin", coarse)
+    before = Window.partitionBy(*within).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = binned.groupBy(*within, "_bin").count()
+    offsets = sizes.select(*within, "_bin", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    own = F.rank().over(Window.partitionBy(*within, "_bin").orderBy(*order))
+    ranked = binned.withColumn("_own", own).join(offsets, [*within, "_bin"])
+    return ranked.withColumn(name, (F.col("_before") + F.col("_own")).cast("int")).select(*df.columns, name)

@@ -3,9 +3,9 @@
 Fact tables are partitioned by a function of ``race_id`` (``race_bucket``), so
 a weekly delivery rewrites only the partitions that hold its races; rows of
 other races in those partitions are carried over. Partition values touched by
-a delivery are bounded by the delivery, not by the table: up to
-``MAX_PRUNING_LITERALS`` of them become a literal IN list that Spark prunes
-with at planning time; beyond that a semi join does the pruning.
+a delivery become a literal IN list, which Spark prunes with at planning time.
+The list has one value per touched partition, fewer than the partitions that
+planning lists anyway.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql.utils import AnalysisException
 from paddock.operators.merge import insert_missing, upsert_all
 from paddock.sources.files import path_exists, remove_tree
 
-MAX_PRUNING_LITERALS = 10_000
-
 
 def race_bucket(race_id: Column, width: int) -> Column:
     """Partition value of a race: ``race_id div width``.
@@ -41,8 +39,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         reader = reader.schema(schema)
     try:
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder without data files
+            return None
+        raise
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -63,13 +63,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = False) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = False, touched: Sequence | None = None
+) -> None:
     """Replace only the partitions present in ``df``; others keep their files.
 
-    ``cluster`` rebalances rows by partition first; an upsert does not need
-    it, since the partitions it rewrites are read file by file and each task
-    already writes into one partition.
+    ``touched`` are values of a single partition column that ``df`` stands
+    for; those for which it has no row are left empty. ``cluster`` rebalances
+    rows by partition first; an upsert does not need it, since the partitions
+    it rewrites are read file by file and each task already writes into one.
     """
+    emptied = set(touched) - set(partition_values(df, partition_by[0])) if touched else set()
     (
         (clustered(df, partition_by) if cluster else df)
         .write.mode("overwrite")
@@ -77,21 +81,22 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cl
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    spark = df.sparkSession
+    empty = spark.createDataFrame([], df.drop(*partition_by).schema)
+    for value in sorted(emptied):
+        folder = f"{path}/{partition_by[0]}={value}"
+        if path_exists(spark, folder):
+            empty.write.mode("overwrite").parquet(folder)
 
 
-def restrict_to(target: DataFrame, column: str, values_df: DataFrame) -> DataFrame:
-    """Rows of ``target`` whose ``column`` value occurs in ``values_df``.
+def partition_values(df: DataFrame, column: str) -> list:
+    """The distinct non-NULL partition values in ``df``."""
+    return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
 
-    A short list becomes a literal IN filter, which prunes partitions when
-    the plan is made. A long one stays a semi join.
-    """
-    vals = values_df.select(column).distinct().limit(MAX_PRUNING_LITERALS + 1).collect()
-    if len(vals) <= MAX_PRUNING_LITERALS:
-        lits = [r[0] for r in vals if r[0] is not None]
-        if not lits:
-            return target.limit(0)
-        return target.filter(F.col(column).isin(lits))
-    return target.join(values_df.select(column).distinct(), column, "left_semi")
+
+def restrict_to(target: DataFrame, column: str, values_df: DataFrame) -> DataFrame:
+    """Rows of ``target`` in the partitions whose ``column`` value occurs in ``values_df``."""
+    return target.filter(F.col(column).isin(partition_values(values_df, column)))
 
 
 def upsert_partitioned(
@@ -102,15 +107,18 @@ def upsert_partitioned(
     partition_col: str,
     key_fixes_partition: bool = True,
     insert_only: bool = False,
+    version: str | None = None,
 ) -> bool:
     """Merge ``source`` into the table at ``path`` by ``keys``.
 
     Creates the table on first load. Otherwise reads only the partitions the
     source touches, replaces matched rows, inserts new ones, and writes those
     partitions back with dynamic overwrite; with ``insert_only`` existing keys
-    keep their row. When the key does not determine
-    the partition (a row may move), the partitions where the source keys live
-    now are touched as well. Returns True when the table was created.
+    keep their row. With ``version`` a stored row only gives way to a row whose
+    version is not older, so repeating an earlier delivery changes nothing.
+    When the key does not determine the partition (a row may move), the
+    partitions where the source keys live now are touched as well, and one
+    that a row leaves empty is emptied. Returns True when the table was created.
     """
     target = read_table(spark, path)
     if target is None:
@@ -120,10 +128,15 @@ def upsert_partitioned(
     if not key_fixes_partition:
         where_now = target.select(*keys, partition_col).join(source.select(*keys), list(keys), "left_semi")
         touched = touched.unionByName(where_now.select(partition_col))
-    affected = restrict_to(target, partition_col, touched)
+    values = partition_values(touched, partition_col)
+    affected = target.filter(F.col(partition_col).isin(values))
+    if version:
+        incoming = source.select(*keys, F.col(version).alias("_incoming"))
+        newer = affected.join(incoming, list(keys)).filter(F.col(version) > F.col("_incoming"))
+        source = source.join(newer.select(*keys), list(keys), "left_anti")
     merge = insert_missing if insert_only else upsert_all
     merged = merge(affected, source.select(*target.columns), keys)
-    replace_partitions(merged, path, [partition_col])
+    replace_partitions(merged, path, [partition_col], touched=None if key_fixes_partition else values)
     return False
 
 

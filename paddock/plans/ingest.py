@@ -5,7 +5,8 @@ delivery with the declared schema, rename, de-duplicate within the delivery,
 stamp ``data_source``, ``file_date`` and ``ingestion_date``, then either
 replace the dimension table or upsert the fact table by key, touching only the
 partitions of the delivery's races. A date with no delivery changes nothing,
-and loading the same delivery twice changes no business column.
+and loading any delivery again changes no business column: a stored row or
+snapshot never gives way to an older one.
 """
 
 from __future__ import annotations
@@ -74,8 +75,8 @@ def load_delivery(
     df = prepare(feed, raw, data_source, clock)
     path = table_path(ws, feed)
     if spec.is_fact:
-        upsert_partitioned(spark, path, df, spec.key, BUCKET, spec.key_fixes_partition)
-    else:
+        upsert_partitioned(spark, path, df, spec.key, BUCKET, spec.key_fixes_partition, version="file_date")
+    elif (stored := read_table(spark, path)) is None or stored.filter(F.col("file_date") > F.lit(file_date)).isEmpty():
         write_table(df, path, [spec.partition_by] if spec.partition_by else [])
     dupes = None
     if audit and feed == "results":

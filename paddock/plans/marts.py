@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_score, win_flag
 from paddock.operators.joins import affected_slice
-from paddock.operators.keys import latest_per_key
+from paddock.operators.keys import latest_per_key, rank_rows
 from paddock.plans.feeds import FEED_SPECS, _one_result_per_car
 
 RACE_RESULTS_COLUMNS = [
@@ -168,8 +168,8 @@ def _standings(rr: DataFrame, entity: list[str]) -> DataFrame:
         F.sum(F.col("points").cast("double")).alias("total_points"),
         F.count_if(win_flag(F.col("position"))).alias("wins"),
     )
-    w = Window.partitionBy("race_year").orderBy(F.desc_nulls_last("total_points"), F.desc_nulls_last("wins"))
-    return agg.withColumn("rank", F.rank().over(w))
+    order = [F.desc_nulls_last("total_points"), F.desc_nulls_last("wins")]
+    return rank_rows(agg, "rank", ["race_year"], order, -F.floor(F.coalesce("total_points", F.lit(-1.0))))
 
 
 def driver_standings(rr: DataFrame) -> DataFrame:

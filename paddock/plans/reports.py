@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.keys import rank_rows
+
 
 def _measures(crr: DataFrame, keys: list[str]) -> DataFrame:
     return crr.groupBy(*keys).agg(
@@ -45,9 +47,7 @@ def driver_team_counts(crr: DataFrame) -> DataFrame:
 
 def _ranked(crr: DataFrame, entity: str, min_races: int, rank_name: str) -> DataFrame:
     m = _measures(crr, [entity]).filter(F.col("total_races") >= min_races)
-    # One row per name reaches this window, so a single partition is fine.
-    w = Window.orderBy(F.desc("avg_points"))
-    return m.withColumn(rank_name, F.rank().over(w))
+    return rank_rows(m, rank_name, [], [F.desc("avg_points")], -F.floor(F.col("avg_points") * 1000))
 
 
 def ranked_drivers(crr: DataFrame, min_races: int = 50) -> DataFrame:

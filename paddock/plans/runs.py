@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 
 from paddock.operators.merge import check_unambiguous, upsert_columns
 from paddock.operators.tables import (
+    partition_values,
     read_table,
     replace_partitions,
-    stage_and_replace,
     write_table,
 )
 from paddock.plans import marts
-from paddock.plans.feeds import FEED_SPECS
+from paddock.plans.feeds import BUCKET, FEED_SPECS
 from paddock.plans.ingest import LoadResult, ingest_all, read_processed
 from paddock.sources.files import remove_tree
 from paddock.sources.landing import FEEDS
@@ -66,7 +66,9 @@ def presentation_path(ws: Workspace, table: str) -> str:
 
 
 def read_presentation(spark: SparkSession, ws: Workspace, table: str) -> DataFrame | None:
-    return read_table(spark, presentation_path(ws, table))
+    """A presentation table as stored, without the partition helper column."""
+    df = read_table(spark, presentation_path(ws, table))
+    return None if df is None else df.drop(BUCKET)
 
 
 def table_rows(spark: SparkSession, ws: Workspace, table: str) -> int:
@@ -88,13 +90,16 @@ def _changed_keys(prev: DataFrame, cur: DataFrame, key: str, cols: Sequence[str]
     return j.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(key)
 
 
-def affected_seasons(spark: SparkSession, landing, ws: Workspace, file_date: str, previous: str | None) -> list[int]:
+def affected_seasons(
+    spark: SparkSession, landing, ws: Workspace, file_date: str, previous: str | None, as_of: str | None = None
+) -> list[int]:
     """Seasons whose race_results rows can differ after loading ``file_date``.
 
-    Bounded by the number of seasons, so the list is collected.
+    Snapshots count up to ``as_of``, by default ``file_date``. Bounded by the
+    number of seasons, so the list is collected.
     """
     results = read_processed(spark, ws, "results")
-    cur = {f: marts.current_rows(f, landing.upto(f, file_date)) for f in _WATCHED}
+    cur = {f: marts.current_rows(f, landing.upto(f, as_of or file_date)) for f in _WATCHED}
     races_now = cur["races"].select("race_id", "race_year", "circuit_id")
     if previous is None:
         return sorted(r[0] for r in races_now.select("race_year").distinct().collect() if r[0] is not None)
@@ -139,7 +144,7 @@ def update_race_results(spark: SparkSession, landing, ws: Workspace, file_date:
     if read_table(spark, path) is None:
         write_table(rr, path, ["race_year"])
     else:
-        replace_partitions(rr, path, ["race_year"], cluster=True)
+        replace_partitions(rr, path, ["race_year"], cluster=True, touched=seasons)
 
 
 def update_standings(spark: SparkSession, ws: Workspace, seasons: list[int]) -> None:
@@ -156,7 +161,7 @@ def update_standings(spark: SparkSession, ws: Workspace, seasons: list[int]) ->
         if read_table(spark, path) is None:
             write_table(out, path, ["race_year"])
         else:
-            replace_partitions(out, path, ["race_year"], cluster=True)
+            replace_partitions(out, path, ["race_year"], cluster=True, touched=seasons)
 
 
 def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Column) -> None:
@@ -164,10 +169,7 @@ def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Colu
     path = presentation_path(ws, "calculated_race_results")
     target = read_table(spark, path)
     created = target is None
-    if created:
-        # The typed table exists before the first merge and governs its types.
-        write_table(spark.createDataFrame([], marts.SCORED_DDL), path)
-        target = read_table(spark, path)
+    bucket = FEED_SPECS["results"].bucket().alias(BUCKET)
     delivery = read_processed(spark, ws, "results").filter(F.col("file_date") == F.lit(file_date))
     src = marts.scored_rows(
         delivery,
@@ -183,8 +185,11 @@ def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Colu
             clock.alias("created_date"),
             F.lit(None).cast("timestamp").alias("updated_date"),
         )
-        first.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields]).write.mode("append").parquet(path)
+        typed = spark.createDataFrame([], marts.SCORED_DDL).schema.fields
+        write_table(first.select(*[F.col(f.name).cast(f.dataType) for f in typed], bucket), path, [BUCKET])
         return
+    touched = partition_values(delivery.select(bucket), BUCKET)
+    target = target.filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
     check_unambiguous(target, src, keys)
     merged = upsert_columns(
         target,
@@ -210,17 +215,12 @@ def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Colu
     )
     gone = delivery.select(*keys).join(src.select(*keys), keys, "left_anti")
     merged = merged.join(gone, keys, "left_anti").select(*marts.SCORED_COLUMNS)
-    stage_and_replace(spark, merged, path, ws.staging("calculated_race_results"))
+    replace_partitions(merged.select("*", bucket), path, [BUCKET], touched=touched)
 
 
 # ---------------------------------------------------------------- runs
 
 
-def _previous_date(landing, file_date: str, loaded: Sequence[str]) -> str | None:
-    earlier = [d for d in loaded if d < file_date]
-    return earlier[-1] if earlier else None
-
-
 STAGES = ("race_results", "standings", "scored")
 STAGE_FEEDS = {
     "race_results": ("results", "races", "circuits", "drivers", "constructors"),
@@ -239,12 +239,16 @@ def process_batch(
     clock: Column | None = None,
     feeds: Sequence[str] = FEEDS,
     stages: Sequence[str] = STAGES,
+    databases: tuple[str, str] | None = None,
 ) -> BatchReport:
     """Load one delivery's feeds, then update the presentation tables.
 
     ``loaded_before`` lists the deliveries already processed into ``ws``.
     Loads come before transforms and the first failure stops the run.
-    ``feeds`` and ``stages`` narrow a run to the tables one job needs.
+    One of them, or a delivery older than they are, can be processed again:
+    newer rows and snapshots stay in force. ``feeds`` and ``stages`` narrow a
+    run to the tables one job needs. With ``databases``, names of one for each
+    layer, every stored table is registered there.
     """
     if not any(landing.delivery(f, file_date) is not None for f in feeds):
         return BatchReport(file_date, False)
@@ -252,13 +256,16 @@ def process_batch(
     loads = ingest_all(spark, landing, ws, file_date, data_source, count=False, feeds=feeds)
     seasons: list[int] = []
     if "race_results" in stages or "standings" in stages:
-        previous = _previous_date(landing, file_date, loaded_before)
-        seasons = affected_seasons(spark, landing, ws, file_date, previous)
-        update_race_results(spark, landing, ws, file_date, seasons, now)
+        latest = max(loaded_before, default=None)
+        as_of = max(file_date, latest or file_date)
+        seasons = affected_seasons(spark, landing, ws, file_date, latest, as_of)
+        update_race_results(spark, landing, ws, as_of, seasons, now)
     if "standings" in stages:
         update_standings(spark, ws, seasons)
     if "scored" in stages:
         merge_scored(spark, ws, file_date, now)
+    if databases:
+        register_layers(spark, ws, *databases)
     return BatchReport(file_date, True, loads, seasons)
 
 
@@ -271,12 +278,13 @@ def backfill(
     tables: Sequence[str] = ("results", "race_results", "driver_standings", "constructor_standings", "calculated_race_results"),
     feeds: Sequence[str] = FEEDS,
     stages: Sequence[str] = STAGES,
+    databases: tuple[str, str] | None = None,
 ) -> list[tuple[str, str, int]]:
     """Replay deliveries strictly in date order; table sizes after each one."""
     done: list[str] = []
     sizes = []
     for d in sorted(dates if dates is not None else landing.dates()):
-        rep = process_batch(spark, landing, ws, d, done, data_source, feeds=feeds, stages=stages)
+        rep = process_batch(spark, landing, ws, d, done, data_source, feeds=feeds, stages=stages, databases=databases)
         if rep.processed:
             done.append(d)
         for t in tables:
@@ -289,9 +297,7 @@ def register_layers(spark: SparkSession, ws: Workspace, processed_db: str, prese
     for db, loc in ((processed_db, ws.processed), (presentation_db, ws.presentation)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{loc}'")
     stored = [(processed_db, t, f"{ws.processed}/{t}", FEED_SPECS[t].partition_by is not None) for t in FEEDS]
-    stored += [
-        (presentation_db, t, presentation_path(ws, t), t != "calculated_race_results") for t in PRESENTATION_TABLES
-    ]
+    stored += [(presentation_db, t, presentation_path(ws, t), True) for t in PRESENTATION_TABLES]
     for db, t, path, partitioned in stored:
         if read_table(spark, path) is None:
             continue
@@ -314,10 +320,24 @@ def rebuild_layers(
     """
     if not ws.owned:
         raise PermissionError("rebuild_layers clears only a workspace created in this run")
-    for db in (processed_db, presentation_db):
+    for db, folder in ((processed_db, ws.processed), (presentation_db, ws.presentation)):
         spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
-    remove_tree(spark, ws.processed)
-    remove_tree(spark, ws.presentation)
-    backfill(spark, landing, ws, dates, tables=())
-    register_layers(spark, ws, processed_db, presentation_db)
+        remove_tree(spark, folder)
+        spark.sql(f"CREATE DATABASE {db} LOCATION '{folder}'")
+    backfill(spark, landing, ws, dates, tables=(), databases=(processed_db, presentation_db))
     return [(t, table_rows(spark, ws, t)) for t in ALL_TABLES]
+
+
+def season_partitions(spark: SparkSession, databases: tuple[str, str]) -> DataFrame:
+    """Partitions, by the catalog, of the registered tables split by season, with their rows.
+
+    A season that a later delivery left without rows is not listed.
+    """
+    processed, presentation = databases
+    found = None
+    for table, name in (("races", processed), ("driver_standings", presentation), ("constructor_standings", presentation)):
+        listed = spark.sql(f"SHOW PARTITIONS {name}.{table}").select(F.split_part("partition", F.lit("="), F.lit(2)).try_cast("int").alias("race_year"))
+        rows = spark.table(f"{name}.{table}").groupBy(F.col("race_year").cast("int").alias("race_year")).agg(F.count("*").alias("rows"))
+        part = listed.join(rows, "race_year").select(F.lit(table).alias("table_name"), "race_year", "rows")
+        found = part if found is None else found.unionByName(part)
+    return found

@@ -50,7 +50,7 @@ class TableLanding:
 
     def rows(self, feed: str) -> DataFrame:
         """Every delivered row of a feed, repeats included."""
-        return self.spark.read.parquet(self.path(feed))
+        return self.spark.read.schema(schemas.with_file_date(feed)).parquet(self.path(feed))
 
     def upto(self, feed: str, file_date: str) -> DataFrame:
         return self.rows(feed).filter(F.col("file_date") <= F.lit(file_date))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock import schemas
-from paddock.operators.tables import race_bucket, read_table, replace_partitions, restrict_to, write_table
+from paddock.operators.tables import partition_values, race_bucket, read_table, replace_partitions, write_table
 from paddock.plans.feeds import BUCKET, FEED_SPECS
 from paddock.workspace import Workspace
 
@@ -42,24 +42,38 @@ def delivery_stream(spark: SparkSession, folder: str, feed: str, max_files: int
     return reader.parquet(folder)
 
 
-def log_path(ws: Workspace, feed: str) -> str:
-    return f"{ws.root}/raw_log/{feed}"
+def log_path(ws: Workspace, stream: str) -> str:
+    """Each stream logs by itself, since batch numbers are its own."""
+    return f"{ws.root}/raw_log/{stream}"
 
 
-def append_to_log(spark: SparkSession, ws: Workspace, feed: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Store a micro-batch in the raw log; returns the touched race buckets."""
+def append_to_log(spark: SparkSession, ws: Workspace, stream: str, feed: str, batch: DataFrame, batch_id: int) -> list[int]:
+    """Store a micro-batch in the stream's raw log; returns the touched race buckets.
+
+    A result can be sent again under another race. The buckets that held it
+    before are touched too.
+    """
     spec = FEED_SPECS[feed]
     rows = batch.withColumn(BUCKET, race_bucket(F.col("raceId"), spec.bucket_width))
     rows = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    path = log_path(ws, feed)
+    path = log_path(ws, stream)
     replace_partitions(rows, path, [BUCKET, BATCH])
-    return spark.read.parquet(path).filter(F.col(BATCH) == batch_id).select(BUCKET).distinct()
+    log = spark.read.parquet(path)
+    new = log.filter(F.col(BATCH) == batch_id)
+    touched = new.select(BUCKET)
+    if feed == "results":
+        touched = touched.unionByName(log.join(new.select("resultId").distinct(), "resultId", "left_semi").select(BUCKET))
+    return partition_values(touched, BUCKET)
 
 
-def logged_rows(spark: SparkSession, ws: Workspace, feed: str, buckets: DataFrame) -> DataFrame:
-    """All logged raw rows of the given race buckets, from every micro-batch."""
-    log = spark.read.parquet(log_path(ws, feed))
-    return restrict_to(log, BUCKET, buckets).drop(BATCH)
+def logged_rows(spark: SparkSession, ws: Workspace, stream: str, feed: str, buckets: list[int]) -> DataFrame:
+    """All logged raw rows of the given race buckets, from every micro-batch.
+
+    For results, also the rows that the same results have in other buckets.
+    """
+    log = spark.read.parquet(log_path(ws, stream)).drop(BATCH)
+    rows = log.filter(F.col(BUCKET).isin(buckets))
+    return log.join(rows.select("resultId").distinct(), "resultId", "left_semi") if feed == "results" else rows
 
 
 def rebuild_buckets(
@@ -67,13 +81,14 @@ def rebuild_buckets(
     path: str,
     rows: DataFrame,
     build: Callable[[DataFrame], DataFrame],
+    buckets: list[int],
 ) -> None:
-    """Replace the touched buckets of a table with ``build`` over their raw rows."""
-    out = build(rows)
+    """Replace the given buckets of a table with ``build`` over their raw rows."""
+    out = build(rows).filter(F.col(BUCKET).isin(buckets))
     if read_table(spark, path) is None:
         write_table(out, path, [BUCKET])
     else:
-        replace_partitions(out, path, [BUCKET])
+        replace_partitions(out, path, [BUCKET], touched=buckets)
 
 
 def run_stream(

@@ -18,19 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock.operators.keys import latest_per_key
-from paddock.operators.tables import race_bucket, read_table, replace_partitions, write_table
+from paddock.operators.tables import partition_values, race_bucket, read_table, replace_partitions, write_table
 from paddock.plans import marts
 from paddock.plans.feeds import BUCKET, FEED_SPECS
 from paddock.streaming.deliveries import (
-    BATCH,
     append_to_log,
     delivery_stream,
-    log_path,
     logged_rows,
     rebuild_buckets,
     run_stream,
 )
-from paddock.sources.files import remove_tree
 from paddock.workspace import Workspace
 
 
@@ -51,26 +48,26 @@ def _lap_times_build(rows: DataFrame) -> DataFrame:
     return _with_bucket(latest_per_key(spec.project(rows), list(spec.key)), "lap_times")
 
 
-def _upsert_handler(spark: SparkSession, ws: Workspace, feed: str, build, after=None):
+def _upsert_handler(spark: SparkSession, ws: Workspace, stream: str, feed: str, table: str, build, after=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        buckets = append_to_log(spark, ws, feed, batch, batch_id)
-        rows = logged_rows(spark, ws, feed, buckets)
-        rebuild_buckets(spark, table_path(ws, feed), rows, build)
+        buckets = append_to_log(spark, ws, stream, feed, batch, batch_id)
+        rows = logged_rows(spark, ws, stream, feed, buckets)
+        rebuild_buckets(spark, table_path(ws, table), rows, build, buckets)
         if after is not None:
-            after(rows.filter(F.col(BUCKET).isNotNull()), batch_id)
+            after(rows)
 
     return handle
 
 
 def start_results_upsert(spark: SparkSession, folder: str, ws: Workspace, available_now: bool = True) -> StreamingQuery:
     """Keep the processed results table current from the results landing folder."""
-    handler = _upsert_handler(spark, ws, "results", _results_build)
+    handler = _upsert_handler(spark, ws, "results", "results", "results", _results_build)
     return run_stream(delivery_stream(spark, folder, "results"), handler, ws.checkpoint("results"), available_now)
 
 
 def start_lap_times_upsert(spark: SparkSession, folder: str, ws: Workspace, available_now: bool = True) -> StreamingQuery:
     """Keep the processed lap_times table current; the latest delivery wins per lap."""
-    handler = _upsert_handler(spark, ws, "lap_times", _lap_times_build)
+    handler = _upsert_handler(spark, ws, "lap_times", "lap_times", "lap_times", _lap_times_build)
     return run_stream(delivery_stream(spark, folder, "lap_times"), handler, ws.checkpoint("lap_times"), available_now)
 
 
@@ -86,28 +83,8 @@ def start_scored_results(
         scored = marts.scored_from_rows(rows, dims.rows("races"), dims.rows("drivers"), dims.rows("constructors"))
         return _with_bucket(scored, "results")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        buckets = append_to_log(spark, ws, "results", batch, batch_id)
-        rows = logged_rows(spark, ws, "results", buckets)
-        path = table_path(ws, "calculated_race_results")
-        out = build(rows)
-        touched = [r[0] for r in buckets.collect()]
-        # Buckets whose rows all dropped out must still be replaced, so the
-        # stored table is rewritten through a stage when any bucket empties.
-        present = {r[0] for r in out.select(BUCKET).distinct().collect()}
-        if read_table(spark, path) is None:
-            write_table(out, path, [BUCKET])
-        elif set(touched) <= present:
-            replace_partitions(out, path, [BUCKET])
-        else:
-            old = spark.read.parquet(path).filter(~F.col(BUCKET).isin(touched))
-            staged = ws.staging("scored")
-            old.unionByName(out).write.parquet(staged)
-            write_table(spark.read.parquet(staged), path, [BUCKET])
-            remove_tree(spark, staged)
-
-    stream = delivery_stream(spark, folder, "results")
-    return run_stream(stream, handle, ws.checkpoint("scored"), available_now)
+    handler = _upsert_handler(spark, ws, "scored", "results", "calculated_race_results", build)
+    return run_stream(delivery_stream(spark, folder, "results"), handler, ws.checkpoint("scored"), available_now)
 
 
 def start_driver_standings(
@@ -116,33 +93,28 @@ def start_driver_standings(
     """Keep season driver standings current from the results stream.
 
     Each micro-batch upserts the processed results of its race buckets, then
-    recomputes race_results and standings only for the seasons of its races
-    and replaces those seasons.
+    recomputes race_results and standings only for the seasons of their races
+    and replaces those seasons. Snapshots are read anew for every micro-batch.
     """
-    races = marts.current_rows("races", dims.rows("races"))
-    circuits = marts.current_rows("circuits", dims.rows("circuits"))
-    drivers = marts.current_rows("drivers", dims.rows("drivers"))
-    constructors = marts.current_rows("constructors", dims.rows("constructors"))
-
-    def after(rows: DataFrame, batch_id: int) -> None:
-        batch_rows = spark.read.parquet(log_path(ws, "results")).filter(F.col(BATCH) == batch_id)
-        race_ids = batch_rows.select(F.col("raceId").alias("race_id")).distinct()
-        seasons = sorted(
-            r[0] for r in races.join(race_ids, "race_id", "left_semi").select("race_year").distinct().collect()
-            if r[0] is not None
+
+    def after(rows: DataFrame) -> None:
+        races, circuits, drivers, constructors = (
+            marts.current_rows(f, dims.rows(f)) for f in ("races", "circuits", "drivers", "constructors")
         )
+        race_ids = rows.select(F.col("raceId").alias("race_id")).distinct()
+        seasons = partition_values(races.join(race_ids, "race_id", "left_semi"), "race_year")
         if not seasons:
             return
-        results = spark.read.parquet(table_path(ws, "results")).drop(BUCKET)
+        results = spark.read.parquet(table_path(ws, "standings_results")).drop(BUCKET)
         rr = marts.race_results(results, races.filter(F.col("race_year").isin(seasons)), circuits, drivers, constructors)
         out = marts.driver_standings(rr)
         path = table_path(ws, "driver_standings")
         if read_table(spark, path) is None:
             write_table(out, path, ["race_year"])
         else:
-            replace_partitions(out, path, ["race_year"])
+            replace_partitions(out, path, ["race_year"], touched=seasons)
 
-    handler = _upsert_handler(spark, ws, "results", _results_build, after)
+    handler = _upsert_handler(spark, ws, "standings", "results", "standings_results", _results_build, after)
     return run_stream(delivery_stream(spark, folder, "results"), handler, ws.checkpoint("standings"), available_now)
 
 
