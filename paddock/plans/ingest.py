@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from paddock.operators.keys import duplicate_keys
 from paddock.operators.tables import read_table, restrict_to, upsert_partitioned, write_table
 from paddock.plans.feeds import BUCKET, FEED_SPECS, STAMPS, table_columns
-from paddock.sources.landing import FEEDS
+from paddock.sources.landing import FEEDS, RawLanding
 from paddock.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -132,3 +132,22 @@ def ingest_all(
     for feed in feeds:
         out.append(load_delivery(spark, landing, ws, feed, file_date, data_source, count_read=count))
     return out
+
+
+def load_folders(spark: SparkSession, root: str, ws: Workspace) -> dict[str, DataFrame]:
+    """Load all dated folders of raw files under ``root`` in date order; the processed tables by feed."""
+    landing = RawLanding(spark, root)
+    return {feed: load_feed_history(spark, landing, ws, feed) for feed in FEEDS}
+
+
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and delivered column, the rows with a value and the exact number of distinct values."""
+    found = None
+    for name, table in tables.items():
+        columns = [c for c in table.columns if c not in (*STAMPS, "env")]
+        cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns))).alias("cell")
+        profile = table.select(cells).select("cell.*").groupBy("column_name", "value").count()
+        profile = profile.groupBy("column_name").agg(F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)).alias("filled"), F.count("value").alias("distinct_values"))
+        profile = profile.select(F.lit(name).alias("table_name"), "column_name", "filled", "distinct_values")
+        found = profile if found is None else found.unionByName(profile)
+    return found

@@ -541,3 +541,107 @@ SELECT race_year, driver_name, count(*) AS finishes, sum(CAST(grid - position AS
 FROM race_results WHERE grid > 0 AND position IS NOT NULL
 GROUP BY race_year, driver_name
 """
+
+# Processed rows of the feeds that the reports on single races start from.
+_FEEDS = """
+WITH laps AS (
+    SELECT * FROM lap_times QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC) = 1
+),
+stops AS (
+    SELECT * FROM pit_stops QUALIFY row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) = 1
+),
+proc AS (
+    SELECT * FROM (
+        SELECT * FROM results QUALIFY row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) = 1)
+    QUALIFY row_number() OVER (PARTITION BY resultId ORDER BY file_date DESC) = 1
+),
+cars AS (SELECT * FROM proc QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY resultId) = 1),
+quali AS (
+    SELECT * FROM (SELECT * FROM qualifying QUALIFY row_number() OVER (PARTITION BY qualifyId ORDER BY file_date DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY qualifyId) = 1
+),
+race AS (SELECT * FROM races QUALIFY row_number() OVER (PARTITION BY raceId ORDER BY file_date DESC) = 1),
+circuit AS (SELECT * FROM circuits QUALIFY row_number() OVER (PARTITION BY circuitId ORDER BY file_date DESC) = 1),
+driver AS (SELECT * FROM drivers QUALIFY row_number() OVER (PARTITION BY driverId ORDER BY file_date DESC) = 1),
+team AS (SELECT * FROM constructors QUALIFY row_number() OVER (PARTITION BY constructorId ORDER BY file_date DESC) = 1)
+"""
+
+LAP_TIME_SUMMARY_SQL = _FEEDS + """
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS timed_laps, min(milliseconds) AS fastest_ms,
+       avg(milliseconds) AS mean_ms, median(milliseconds) AS median_ms, stddev_samp(milliseconds) AS spread_ms
+FROM laps WHERE milliseconds IS NOT NULL GROUP BY ALL
+"""
+
+RACE_STINTS_SQL = _FEEDS + """
+SELECT raceId AS race_id, driverId AS driver_id, CAST(stint AS INT) AS stint, min(lap) AS first_lap, max(lap) AS last_lap,
+       count(*) AS laps, min(milliseconds) AS fastest_ms, median(milliseconds) AS median_ms
+FROM (SELECT l.*, 1 + (SELECT count(DISTINCT s.lap) FROM stops s
+                       WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap < l.lap) AS stint FROM laps l)
+GROUP BY raceId, driverId, stint
+"""
+
+LAP_RECORD_PROGRESSION_SQL = _FEEDS + """,
+timed AS (
+    SELECT r.circuitId, r.date, l.* FROM laps l JOIN race r ON l.raceId = r.raceId WHERE l.milliseconds IS NOT NULL
+),
+best AS (SELECT circuitId, date, min(milliseconds) AS ms FROM timed GROUP BY ALL),
+record AS (SELECT *, (SELECT min(e.ms) FROM best e WHERE e.circuitId = b.circuitId AND e.date < b.date) AS previous_ms FROM best b)
+SELECT t.circuitId AS circuit_id, c.name AS circuit_name, t.date AS race_date, t.raceId AS race_id, t.driverId AS driver_id,
+       d.name.forename || ' ' || d.name.surname AS driver_name, t.lap, t.milliseconds, r.previous_ms
+FROM timed t JOIN record r ON t.circuitId = r.circuitId AND t.date = r.date AND t.milliseconds = r.ms
+LEFT JOIN circuit c ON t.circuitId = c.circuitId LEFT JOIN driver d ON t.driverId = d.driverId
+WHERE r.previous_ms IS NULL OR r.ms < r.previous_ms
+"""
+
+QUALIFYING_VS_FINISH_SQL = _FEEDS + """
+SELECT p.resultId AS result_id, p.raceId AS race_id, p.driverId AS driver_id, q.position AS qualifying_position, p.grid, p.position,
+       q.position - nullif(p.grid, 0) AS grid_change, nullif(p.grid, 0) - p.position AS places_gained,
+       q.position - p.position AS overall_change
+FROM proc p LEFT JOIN quali q ON p.raceId = q.raceId AND p.driverId = q.driverId
+"""
+
+TEAM_PIT_STOPS_SQL = _FEEDS + """
+SELECT s.raceId AS race_id, c.constructorId AS constructor_id, any_value(t.name) AS team, count(DISTINCT s.driverId) AS cars,
+       count(*) AS stops, min(s.milliseconds) AS fastest_ms, avg(s.milliseconds) AS mean_ms,
+       CAST(sum(s.milliseconds) AS BIGINT) AS total_ms
+FROM stops s LEFT JOIN cars c ON s.raceId = c.raceId AND s.driverId = c.driverId
+LEFT JOIN team t ON c.constructorId = t.constructorId
+GROUP BY s.raceId, c.constructorId
+"""
+
+TEAMMATE_DUELS_SQL = _FEEDS + """,
+entry AS (
+    SELECT r.year, c.*, q.position AS start FROM cars c JOIN race r ON c.raceId = r.raceId
+    LEFT JOIN quali q ON c.raceId = q.raceId AND c.driverId = q.driverId
+)
+SELECT a.year AS race_year, a.constructorId AS constructor_id, a.driverId AS driver_a, b.driverId AS driver_b, count(*) AS races,
+       count(*) FILTER (a.positionOrder < b.positionOrder) AS a_ahead, count(*) FILTER (b.positionOrder < a.positionOrder) AS b_ahead,
+       count(*) FILTER (a.start < b.start) AS a_qualified_ahead, count(*) FILTER (b.start < a.start) AS b_qualified_ahead
+FROM entry a JOIN entry b ON a.raceId = b.raceId AND a.constructorId = b.constructorId AND a.driverId < b.driverId
+GROUP BY ALL
+"""
+
+STANDINGS_AFTER_ROUND_SQL = _BASE + """,
+placed AS (SELECT x.*, r.round FROM race_results x JOIN cur_races r ON x.race_id = r.raceId),
+rounds AS (SELECT DISTINCT race_year, round FROM placed),
+totals AS (
+    SELECT n.race_year, n.round, p.driver_name, p.driver_nationality, sum(CAST(p.points AS DOUBLE)) AS total_points,
+           count(*) FILTER (p.position = 1) AS wins
+    FROM rounds n JOIN placed p ON p.race_year = n.race_year AND p.round <= n.round
+    GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year, round ORDER BY total_points DESC, wins DESC) AS INT) AS rank FROM totals
+"""
+
+ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{feed}' AS feed, '{column}' AS column_name, {column} AS id, count(*) AS rows, count(DISTINCT raceId) AS races,
+       min(file_date) AS first_file_date
+FROM {feed} WHERE {column} NOT IN (SELECT {column} FROM {dimension}) GROUP BY {column}"""
+    for feed, column, dimension in [
+        ("results", "raceId", "races"), ("results", "driverId", "drivers"), ("results", "constructorId", "constructors"),
+        ("qualifying", "raceId", "races"), ("qualifying", "driverId", "drivers"), ("qualifying", "constructorId", "constructors"),
+        ("pit_stops", "raceId", "races"), ("pit_stops", "driverId", "drivers"), ("lap_times", "raceId", "races"),
+        ("lap_times", "driverId", "drivers"), ("races", "circuitId", "circuits"),
+    ]
+)

@@ -101,8 +101,8 @@ class RawFormat:
 
 
 RAW_FORMATS = {
-    "circuits": RawFormat("csv", "circuits.csv", (("header", "true"),)),
-    "races": RawFormat("csv", "races.csv", (("header", "true"),)),
+    "circuits": RawFormat("csv", "circuits.csv", (("header", "true"), ("multiLine", "true"))),
+    "races": RawFormat("csv", "races.csv", (("header", "true"), ("multiLine", "true"))),
     "constructors": RawFormat("json", "constructors.json"),
     "drivers": RawFormat("json", "drivers.json"),
     "results": RawFormat("json", "results.json"),

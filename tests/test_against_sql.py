@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from paddock.jobs import analysis, changes, exploration, history, presentation, streams, tables
+from paddock.jobs import analysis, changes, exploration, history, presentation, racecraft, streams, tables
 from paddock.plans import sql_equivalents as sql
 
 PURE = [
@@ -37,6 +37,14 @@ PURE = [
     (exploration.first_circuits, sql.FIRST_CIRCUITS_SQL),
     (exploration.races_for_year, sql.RACES_FOR_YEAR_SQL),
     (streams.weekly_delivery_windows, sql.WEEKLY_DELIVERY_WINDOWS_SQL),
+    (racecraft.lap_time_summary, sql.LAP_TIME_SUMMARY_SQL),
+    (racecraft.race_stints, sql.RACE_STINTS_SQL),
+    (racecraft.lap_record_progression, sql.LAP_RECORD_PROGRESSION_SQL),
+    (racecraft.qualifying_vs_finish, sql.QUALIFYING_VS_FINISH_SQL),
+    (racecraft.team_pit_stops, sql.TEAM_PIT_STOPS_SQL),
+    (racecraft.teammate_duels, sql.TEAMMATE_DUELS_SQL),
+    (racecraft.standings_after_round, sql.STANDINGS_AFTER_ROUND_SQL),
+    (racecraft.orphan_references, sql.ORPHAN_REFERENCES_SQL),
 ]
 
 STORED = [
