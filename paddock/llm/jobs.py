@@ -42,9 +42,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
-def page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Most likely language of every page, by text, markup and address."""
-    return language.page_languages(table(spark, folder, "pages"), table(spark, folder, "documents"))
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Most likely language of every document and page, by text, markup and address."""
+    return language.text_languages(table(spark, folder, "documents"), table(spark, folder, "pages"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The language of web pages, from all the evidence about them.
+"""The language of documents and web pages, from all the evidence about them.
 
 The text gives a likelihood for each language by its groups of three bytes.
-What the page declares in its markup is weighed by how often pages in each
+What a page declares in its markup is weighed by how often pages in each
 language declare it. The address gives a prior: how often the texts of the same
 host are in each language, smoothed towards the host's site, that towards the
-address suffix, and that towards all pages. All counts are grouped sums over
+address suffix, and that towards all texts. A document has no address; its
+source takes the place of the host, below all documents. All counts are grouped sums over
 the whole table, without the page's own share. Bayes' rule joins the three.
 """
 
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,37 +95,59 @@ def _normal(logs: np.ndarray) -> np.ndarray:
     return chance / chance.sum(axis=1, keepdims=True)
 
 
-def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
-    """The most likely language of every row of ``pages`` (``page_id``, ``url``, ``html``).
-
-    The languages are those of ``docs`` (``text``, ``lang``). Returns
-    ``page_id``, ``url``, ``host``, ``declared`` (null if the page declares
-    none), ``text_language`` (by the main text alone), ``language`` and its
-    ``probability``. Missing evidence has no weight: a page without text and
-    declaration gets the most frequent language of its host, or of all pages.
-    Of equally likely languages the first by name is returned. Repeated rows
-    each count and each come back; other columns are ignored.
+def _evidence(docs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Documents and pages in one form: ids, address levels, declared language and content."""
+    source = F.concat(F.lit("source "), F.coalesce("source", F.lit("")))
+    own = docs.select(F.col("doc_id").cast("long"), source.alias("host"), F.lit("documents").alias("site"), F.lit("documents").alias("suffix"), F.lit(False).alias("is_page"), F.col("text").alias("content"))
+    declared = F.lower(F.regexp_extract("html", _DECLARED, 1))
+    host = host_of(F.col("url"))
+    web = pages.select(
+        F.col("page_id").cast("long"),
+        "url",
+        host.alias("host"),
+        F.substring_index(host, ".", -2).alias("site"),
+        F.substring_index(host, ".", -1).alias("suffix"),
+        F.when(declared != "", declared).alias("declared"),
+        F.lit(True).alias("is_page"),
+        F.col("html").alias("content"),
+    )
+    return own.unionByName(web, allowMissingColumns=True)
+
+
+def text_languages(docs: DataFrame, pages: DataFrame) -> DataFrame:
+    """The most likely language of every row of ``docs`` and of ``pages``.
+
+    ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; ``pages`` has
+    ``page_id``, ``url`` and ``html``. The languages are those that ``lang``
+    names; it is learnt from and never evidence, so documents without it get
+    one. Returns ``doc_id`` or ``page_id`` (the other is null), ``url``,
+    ``declared`` (null if a page declares none), ``text_language`` (by the main
+    text alone), ``language`` and its ``probability``. Missing evidence has no
+    weight: an empty text gets the most frequent language of its host, or of
+    all texts. Of equally likely languages the first by name is returned.
+    Repeated rows each count and each come back; other columns are ignored.
     """
     model = learn_languages(docs)
     size = len(model.languages)
-    shared = pages.sparkSession.sparkContext.broadcast((model, train(labelled_pages())))
-    steps = Steps(pages.sparkSession, "languages")
+    shared = docs.sparkSession.sparkContext.broadcast((model, train(labelled_pages())))
+    steps = Steps(docs.sparkSession, "languages")
 
     def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_model, tree_model = shared.value
-        for batch in chunks(batches, "html"):
-            texts = pa.array(extract(tree_model, [h or "" for h in batch.column("html").to_pylist()]), pa.string())
+        for batch in chunks(batches, "content"):
+            texts, is_page = batch.column("content"), batch.column("is_page")
+            if is_page.true_count:
+                main = pa.array(extract(tree_model, texts.filter(is_page).fill_null("").to_pylist()), texts.type)
+                texts = pc.replace_with_mask(texts, is_page, main)
             logs = text_model.likelihoods(texts)
             columns = [pa.array(list(x), pa.list_(pa.float64())) for x in (logs, _normal(logs))]
-            kept = [c for c in batch.schema.names if c != "html"]
+            kept = batch.schema.names[:-2]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], [*kept, "text_logs", "by_text"])
 
-    host = host_of(F.col("url"))
-    declared = F.lower(F.regexp_extract("html", _DECLARED, 1))
-    rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.when(declared != "", declared).alias("declared"), "html")
-    rows = rows.withColumns({"site": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
-    fields = "page_id long, url string, host string, declared string, site string, suffix string"
-    read = steps.keep(rows.select("page_id", "url", "host", "declared", "site", "suffix", "html").mapInArrow(read_texts, f"{fields}, text_logs array<double>, by_text array<double>"), "texts")
+    names = ["doc_id", "page_id", "url", "declared", *LEVELS]
+    fields = "doc_id long, page_id long, url string, declared string, host string, site string, suffix string"
+    rows = _evidence(docs, pages).select(*names, "is_page", "content")
+    read = steps.keep(rows.mapInArrow(read_texts, f"{fields}, text_logs array<double>, by_text array<double>"), "texts")
 
     sums = F.array(*(F.sum(F.col("by_text")[k]) for k in range(size)))
     hosts = steps.keep(read.groupBy(*LEVELS).agg(sums.alias("by_text")), "hosts")
@@ -136,7 +160,7 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     total, kinds = np.array([x or 0.0 for x in declared_total[0]]), declared_total[1]
 
     def join_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array(model.languages)
+        languages = np.array(model.languages)
         for batch in batches:
             own = _vectors(batch.column("by_text"), size)
             count = np.maximum(np.array(everywhere) - own, 0) + 1
@@ -150,13 +174,13 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
             logs[has] += np.log((told + 1) / (np.maximum(total - own[has], 0) + kinds + 1))
             chance = _normal(logs)
             columns = [
-                *(batch.column(c) for c in ("page_id", "url", "host", "declared")),
-                pa.array(names[own.argmax(axis=1)]),
-                pa.array(names[chance.argmax(axis=1)]),
+                *(batch.column(c) for c in ("doc_id", "page_id", "url", "declared")),
+                pa.array(languages[own.argmax(axis=1)]),
+                pa.array(languages[chance.argmax(axis=1)]),
                 pa.array(chance.max(axis=1)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "host", "declared", "text_language", "language", "probability"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "page_id", "url", "declared", "text_language", "language", "probability"])
 
     joined = read.join(levels.drop("site", "suffix"), "host").join(by_declared, "declared", "left")
-    result = "page_id long, url string, host string, declared string, text_language string, language string, probability double"
+    result = "doc_id long, page_id long, url string, declared string, text_language string, language string, probability double"
     return joined.mapInArrow(join_evidence, result)
