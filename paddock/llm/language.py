@@ -67,8 +67,6 @@ def learn_languages(docs: DataFrame) -> TextModel:
     """A model of every language named in ``lang``, from all documents that name one."""
     known = docs.where("lang is not null and text is not null").select("lang", "text")
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())
-    if not languages:
-        raise ValueError("no document names its language")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(languages) * GRAMS, np.int64)
@@ -79,6 +77,8 @@ def learn_languages(docs: DataFrame) -> TextModel:
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
 
+    if not languages:
+        return TextModel([], np.zeros((0, GRAMS)))
     counts = np.ones(len(languages) * GRAMS)
     for gram, n in known.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():  # GRAMS rows a language at most
         counts[gram] += n
@@ -124,11 +124,15 @@ def text_languages(docs: DataFrame, pages: DataFrame) -> DataFrame:
     ``declared`` (null if a page declares none), ``text_language`` (by the main
     text alone), ``language`` and its ``probability``. Missing evidence has no
     weight: an empty text gets the most frequent language of its host, or of
-    all texts. Of equally likely languages the first by name is returned.
+    all texts. Of equally likely languages the first by name is returned; if no
+    document names a language, all are null.
     Repeated rows each count and each come back; other columns are ignored.
     """
     model = learn_languages(docs)
     size = len(model.languages)
+    if not size:
+        unknown = [F.lit(None).cast(kind).alias(name) for name, kind in (("text_language", "string"), ("language", "string"), ("probability", "double"))]
+        return _evidence(docs, pages).select("doc_id", "page_id", "url", "declared", *unknown)
     shared = docs.sparkSession.sparkContext.broadcast((model, train(labelled_pages())))
     steps = Steps(docs.sparkSession, "languages")
 
