@@ -71,7 +71,7 @@ def feed_race_profile(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- joins
 
 
-def _circuit_sides(spark: SparkSession, folder: str, max_circuit_id: int = 70, year: int = 2019):
+def _circuit_sides(spark: SparkSession, folder: str, max_circuit_id: int, year: int):
     circuits = (
         _current(spark, folder, "circuits")
         .filter(F.col("circuit_id") < max_circuit_id)
@@ -89,55 +89,55 @@ _C_COLS = ["circuit_id", "circuit_ref", "circuit_name", "location", "country", "
 _PAIR_COLS = ["circuit_name", "location", "country", "race_name", "round", "race_id"]
 
 
-def _pair(spark, folder, how):
-    c, r = _circuit_sides(spark, folder)
+def _pair(spark, folder, how, max_circuit_id, year):
+    c, r = _circuit_sides(spark, folder, max_circuit_id, year)
     r = r.withColumnRenamed("circuit_id", "race_circuit_id")
     joined = join_sides(c, r, F.col("circuit_id") == F.col("race_circuit_id"), how)
     return joined.select("circuit_id", *_PAIR_COLS)
 
 
-def circuit_races_inner(spark: SparkSession, folder: str) -> DataFrame:
+def circuit_races_inner(spark: SparkSession, folder: str, max_circuit_id: int = 70, year: int = 2019) -> DataFrame:
     """Races of the season with their circuits."""
-    return _pair(spark, folder, "inner")
+    return _pair(spark, folder, "inner", max_circuit_id, year)
 
 
-def circuit_races_left(spark: SparkSession, folder: str) -> DataFrame:
+def circuit_races_left(spark: SparkSession, folder: str, max_circuit_id: int = 70, year: int = 2019) -> DataFrame:
     """Selected circuits with their races of the season, circuits without one kept."""
-    return _pair(spark, folder, "left")
+    return _pair(spark, folder, "left", max_circuit_id, year)
 
 
-def circuit_races_right(spark: SparkSession, folder: str) -> DataFrame:
+def circuit_races_right(spark: SparkSession, folder: str, max_circuit_id: int = 70, year: int = 2019) -> DataFrame:
     """Races of the season with their circuit, NULL when it is not among the selected."""
-    return _pair(spark, folder, "right")
+    return _pair(spark, folder, "right", max_circuit_id, year)
 
 
-def circuit_races_semi(spark: SparkSession, folder: str) -> DataFrame:
+def circuit_races_semi(spark: SparkSession, folder: str, max_circuit_id: int = 70, year: int = 2019) -> DataFrame:
     """Selected circuits that host a race in the season."""
-    c, r = _circuit_sides(spark, folder)
+    c, r = _circuit_sides(spark, folder, max_circuit_id, year)
     return c.join(r.select("circuit_id"), "circuit_id", "left_semi").select(*_C_COLS)
 
 
-def circuit_races_anti(spark: SparkSession, folder: str) -> DataFrame:
+def circuit_races_anti(spark: SparkSession, folder: str, max_circuit_id: int = 70, year: int = 2019) -> DataFrame:
     """Selected circuits that host no race in the season."""
-    c, r = _circuit_sides(spark, folder)
+    c, r = _circuit_sides(spark, folder, max_circuit_id, year)
     return c.join(r.select("circuit_id"), "circuit_id", "left_anti").select(*_C_COLS)
 
 
-def races_without_circuit(spark: SparkSession, folder: str) -> DataFrame:
+def races_without_circuit(spark: SparkSession, folder: str, max_circuit_id: int = 70, year: int = 2019) -> DataFrame:
     """Races of the season whose circuit is not among the selected circuits."""
-    c, r = _circuit_sides(spark, folder)
+    c, r = _circuit_sides(spark, folder, max_circuit_id, year)
     return r.join(c.select("circuit_id"), "circuit_id", "left_anti").select(
         "race_id", "race_year", "round", "circuit_id", "race_name", "date"
     )
 
 
-def circuit_races_cross(spark: SparkSession, folder: str) -> DataFrame:
+def circuit_races_cross(spark: SparkSession, folder: str, max_circuit_id: int = 70, year: int = 2019) -> DataFrame:
     """Every (race of the season, selected circuit) pair.
 
     Both sides are filtered to one season and one id range first; the
     product is what the question asks for.
     """
-    c, r = _circuit_sides(spark, folder)
+    c, r = _circuit_sides(spark, folder, max_circuit_id, year)
     return r.select("race_id", "race_name").crossJoin(c.select("circuit_id", "circuit_name"))
 
 

@@ -86,7 +86,7 @@ def drivers_history_start(spark: SparkSession, folder: str, ts: str = "2021-04-1
     raw = landing(spark, folder).rows("drivers")
     current = latest_per_key(FEED_SPECS["drivers"].project(raw), KEYS).select(*COLUMNS)
     hist = StoredHistory(spark, workspace(spark, "history-start"))
-    hist.start(current, F.to_timestamp(F.lit(ts + " UTC"), F.lit("yyyy-MM-dd HH:mm:ss z")))
+    hist.start(current, F.to_timestamp(F.lit(ts + " UTC"), "yyyy-MM-dd HH:mm:ss z"))
     return hist.rows()
 
 
@@ -129,9 +129,12 @@ def drivers_restore_deleted(spark: SparkSession, folder: str, v: int = 1) -> Dat
     return H.as_of_version(hist.rows(), hist.versions(), new_v)
 
 
-def drivers_history_purge(spark: SparkSession, folder: str) -> DataFrame:
-    """Purge superseded rows with zero retention (cutoff = the last version's time)."""
+def drivers_history_purge(spark: SparkSession, folder: str, cutoff: str | None = None) -> DataFrame:
+    """Purge rows superseded up to ``cutoff`` (UTC), by default the last version's time."""
     hist = _recorded(spark, folder, "history-purge")
-    cutoff = hist.versions().agg(F.max("ts")).collect()[0][0]
-    hist.purge(F.lit(cutoff))
+    if cutoff is None:
+        until = F.lit(hist.versions().agg(F.max("ts")).collect()[0][0])
+    else:
+        until = F.to_timestamp(F.lit(cutoff + " UTC"), "yyyy-MM-dd HH:mm:ss z")
+    hist.purge(until)
     return hist.rows().select(*COLUMNS, "from_version", "to_version")

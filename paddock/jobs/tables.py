@@ -36,13 +36,17 @@ def _database(spark: SparkSession, ws, label: str) -> str:
 def partitioned_race_results_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Write race_results with one directory per season and count rows per season read back.
 
-    Partition discovery brings race_year back as an integer, and a filter on
-    it reads only the matching directories.
+    The folder is registered as a table, whose partitions can be listed.
+    race_year comes back as an integer, and a filter on it reads only the
+    matching directories.
     """
     ws = workspace(spark, "rr-by-season")
     path = ws.path("race_results_by_season")
     _rr(spark, folder).write.mode("overwrite").partitionBy("race_year").parquet(path)
-    back = spark.read.parquet(path)
+    table = f"{_database(spark, ws, 'by_season')}.race_results"
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    spark.catalog.recoverPartitions(table)
+    back = spark.table(table)
     return back.groupBy("race_year").agg(F.count(F.lit(1)).alias("rows"))
 
 

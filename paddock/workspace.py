@@ -32,6 +32,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Workspaces created by this process, for ``remove_workspaces``.
+_made: list["Workspace"] = []
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Folder layout of one set of layers.
@@ -50,7 +54,9 @@ class Workspace:
 
         It is marked as made by this run, which allows clearing it.
         """
-        return cls(f"{shared_root(spark)}/paddock-{label}-{uuid.uuid4().hex[:12]}", owned=True)
+        made = cls(f"{shared_root(spark)}/paddock-{label}-{uuid.uuid4().hex[:12]}", owned=True)
+        _made.append(made)
+        return made
 
     @property
     def processed(self) -> str:
@@ -74,3 +80,19 @@ class Workspace:
         if not self.owned:
             raise PermissionError("only a workspace created in this run can be removed")
         remove_tree(spark, self.root)
+
+
+def remove_workspaces(spark: SparkSession) -> int:
+    """Delete every workspace that this process created, and the databases in them.
+
+    Jobs return DataFrames that still read their workspace, so call this once
+    their results are stored elsewhere. Returns how many were removed.
+    """
+    count = len(_made)
+    while _made:
+        made = _made.pop()
+        tag = made.root.rsplit("-", 1)[-1]
+        for (name,) in spark.sql(f"SHOW DATABASES LIKE '*_{tag}'").collect():
+            spark.sql(f"DROP DATABASE {name} CASCADE")
+        made.remove(spark)
+    return count
