@@ -64,16 +64,24 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def replace_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = False, touched: Sequence | None = None
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    cluster: bool = False,
+    touched: Sequence | None = None,
+    present: Sequence | None = None,
 ) -> None:
     """Replace only the partitions present in ``df``; others keep their files.
 
     ``touched`` are values of a single partition column that ``df`` stands
-    for; those for which it has no row are left empty. ``cluster`` rebalances
+    for; those for which it has no row are left empty. ``present`` are the
+    values that it has rows for, if the caller knows them. ``cluster`` rebalances
     rows by partition first; an upsert does not need it, since the partitions
     it rewrites are read file by file and each task already writes into one.
     """
-    emptied = set(touched) - set(partition_values(df, partition_by[0])) if touched else set()
+    emptied: set = set()
+    if touched:
+        emptied = set(touched) - set(partition_values(df, partition_by[0]) if present is None else present)
     (
         (clustered(df, partition_by) if cluster else df)
         .write.mode("overwrite")

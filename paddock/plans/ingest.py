@@ -12,7 +12,11 @@ snapshot never gives way to an older one.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,7 @@ from paddock.sources.landing import FEEDS, RawLanding
 from paddock.workspace import Workspace
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
 
 
 @dataclass(frozen=True)
@@ -126,12 +131,23 @@ def ingest_all(
 ) -> list[LoadResult]:
     """Load all eight feeds (or ``feeds``) of one delivery date in one session.
 
-    Feeds load one after another and the first failure stops the run.
+    The feeds' tables do not depend on each other and load side by side. If
+    one fails, the others finish and the error is raised.
     """
-    out = []
-    for feed in feeds:
-        out.append(load_delivery(spark, landing, ws, feed, file_date, data_source, count_read=count))
-    return out
+    landing.dates()  # looked up once, before the loads share it
+    return run_together(
+        [partial(load_delivery, spark, landing, ws, feed, file_date, data_source, count_read=count) for feed in feeds]
+    )
+
+
+def run_together(steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent steps, each with Spark jobs of its own, at the same time.
+
+    Small deliveries leave most of a cluster idle, and a step's fixed costs
+    then overlap with the others'.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        return [step.result() for step in [pool.submit(s) for s in steps]]
 
 
 def load_folders(spark: SparkSession, root: str, ws: Workspace) -> dict[str, DataFrame]:

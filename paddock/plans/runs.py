@@ -20,8 +20,9 @@ the next reads it, so the lineage never spans more than one delivery.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from paddock.operators.tables import (
 )
 from paddock.plans import marts
 from paddock.plans.feeds import BUCKET, FEED_SPECS
-from paddock.plans.ingest import LoadResult, ingest_all, read_processed
+from paddock.plans.ingest import LoadResult, ingest_all, read_processed, run_together
 from paddock.sources.files import remove_tree
 from paddock.sources.landing import FEEDS
 from paddock.workspace import Workspace
@@ -152,16 +153,18 @@ def update_standings(spark: SparkSession, ws: Workspace, seasons: list[int]) ->
     if not seasons:
         return
     rr = read_presentation(spark, ws, "race_results").filter(F.col("race_year").isin(seasons))
-    for name, fn in (
-        ("driver_standings", marts.driver_standings),
-        ("constructor_standings", marts.constructor_standings),
-    ):
+    present = partition_values(rr, "race_year")
+
+    def update(name: str, standings: Callable[[DataFrame], DataFrame]) -> None:
         path = presentation_path(ws, name)
-        out = fn(rr)
         if read_table(spark, path) is None:
-            write_table(out, path, ["race_year"])
+            write_table(standings(rr), path, ["race_year"])
         else:
-            replace_partitions(out, path, ["race_year"], cluster=True, touched=seasons)
+            replace_partitions(standings(rr), path, ["race_year"], cluster=True, touched=seasons, present=present)
+
+    run_together(
+        [partial(update, "driver_standings", marts.driver_standings), partial(update, "constructor_standings", marts.constructor_standings)]
+    )
 
 
 def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Column) -> None:
@@ -244,7 +247,7 @@ def process_batch(
     """Load one delivery's feeds, then update the presentation tables.
 
     ``loaded_before`` lists the deliveries already processed into ``ws``.
-    Loads come before transforms and the first failure stops the run.
+    Loads come before transforms, and a failure stops the run.
     One of them, or a delivery older than they are, can be processed again:
     newer rows and snapshots stay in force. ``feeds`` and ``stages`` narrow a
     run to the tables one job needs. With ``databases``, names of one for each
@@ -255,15 +258,19 @@ def process_batch(
     now = clock if clock is not None else F.current_timestamp()
     loads = ingest_all(spark, landing, ws, file_date, data_source, count=False, feeds=feeds)
     seasons: list[int] = []
-    if "race_results" in stages or "standings" in stages:
+
+    def by_season() -> None:
         latest = max(loaded_before, default=None)
         as_of = max(file_date, latest or file_date)
-        seasons = affected_seasons(spark, landing, ws, file_date, latest, as_of)
+        seasons.extend(affected_seasons(spark, landing, ws, file_date, latest, as_of))
         update_race_results(spark, landing, ws, as_of, seasons, now)
-    if "standings" in stages:
-        update_standings(spark, ws, seasons)
+        if "standings" in stages:
+            update_standings(spark, ws, seasons)
+
+    steps = [by_season] if {"race_results", "standings"} & set(stages) else []
     if "scored" in stages:
-        merge_scored(spark, ws, file_date, now)
+        steps.append(partial(merge_scored, spark, ws, file_date, now))
+    run_together(steps)
     if databases:
         register_layers(spark, ws, *databases)
     return BatchReport(file_date, True, loads, seasons)
