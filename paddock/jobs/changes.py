@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.jobs.common import DEFAULT_DATE, landing, workspace
-from paddock.operators.merge import check_unambiguous, delete_where, update_where, upsert_columns
+from paddock.operators.merge import check_unambiguous, delete_where, update_where, upsert_all, upsert_columns
 from paddock.operators.tables import (
     drop_partitions,
     insert_overwrite_partitions,
     partition_column_last,
+    partition_values,
     replace_partitions,
     stage_and_replace,
     upsert_partitioned,
@@ -22,7 +23,7 @@ from paddock.operators.tables import (
 )
 from paddock.operators.keys import latest_per_key
 from paddock.plans.feeds import BUCKET, FEED_SPECS
-from paddock.plans.ingest import load_feed_history, read_processed, table_path
+from paddock.plans.ingest import load_feed_history, prepare, read_processed, table_path
 from paddock.sources.files import remove_tree
 
 MERGE_DEMO_DDL = (
@@ -138,11 +139,34 @@ def results_insert_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def results_partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Processed results kept current by replacing only the partitions each delivery touches."""
-    ws = _stored_results(spark, folder, "results-partitions")
-    out = read_processed(spark, ws, "results", with_bucket=True)
-    out = partition_column_last(out, BUCKET)
-    return out.select("result_id", "race_id", "driver_id", "position", "points", "file_date")
+    """Processed results kept current by replacing only the partitions each delivery touches.
+
+    They are a managed table; its partitions are overwritten by a positional
+    insert, which expects the partition column last.
+    """
+    land = landing(spark, folder)
+    ws = workspace(spark, "results-partitions")
+    db = "results_partitions_" + ws.root.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{ws.path('catalog')}'")
+    table = f"{db}.results"
+    for d in land.dates():
+        raw = land.delivery("results", d)
+        if raw is None:
+            continue
+        rows = partition_column_last(prepare("results", raw), BUCKET)
+        if not spark.catalog.tableExists(table):
+            rows.write.partitionBy(BUCKET).saveAsTable(table)
+            continue
+        current = spark.table(table)
+        stored_in = current.join(rows.select("result_id"), "result_id", "left_semi")
+        touched = partition_values(rows.select(BUCKET).unionByName(stored_in.select(BUCKET)), BUCKET)
+        staging = ws.staging("results")
+        upsert_all(current.filter(F.col(BUCKET).isin(touched)), rows, ["result_id"]).write.parquet(staging)
+        merged = spark.read.parquet(staging)
+        insert_overwrite_partitions(spark, partition_column_last(merged, BUCKET), table)
+        drop_partitions(spark, table, BUCKET, sorted(set(touched) - set(partition_values(merged, BUCKET))))
+        remove_tree(spark, staging)
+    return spark.table(table).select("result_id", "race_id", "driver_id", "position", "points", "file_date")
 
 
 def results_partition_drop(spark: SparkSession, folder: str, file_date: str = DEFAULT_DATE) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock import schemas, workspace
-from paddock.jobs import history
+from paddock.jobs import changes, history
 from paddock.plans import marts, runs
 from paddock.plans.ingest import load_delivery, read_processed
 from paddock.sources.files import path_exists
@@ -132,3 +132,8 @@ def test_workspaces_of_this_process_can_be_removed(spark, monkeypatch):
     spark.sql(f"CREATE DATABASE test_{tag} LOCATION '{ws.path('catalog')}'")
     assert workspace.remove_workspaces(spark) == 1
     assert not path_exists(spark, ws.root) and not spark.catalog.databaseExists(f"test_{tag}")
+
+
+def test_positional_overwrite_drops_a_partition_left_empty(spark, land):
+    rows = changes.results_partition_overwrite(spark, land.root)
+    assert sorted((r.result_id, r.race_id) for r in rows.collect()) == [(1, 5), (2, 5), (3, 25_000)]
