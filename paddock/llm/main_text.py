@@ -14,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +34,47 @@ HIDDEN = frozenset("script style template noscript title textarea select svg mat
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 ARTICLE, AROUND, BOTH = range(3)
 _NAME = re.compile(r"[a-z]+")
+#: A comment, a declaration, a tag, or text. Every alternative also ends with the page, so nothing is read twice.
+_TOKEN = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<(?:[!?]|/(?![a-z]))[^>]*>?
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*+(?:"[^"]*"?|'[^']*'?)|[^>])*+)>?
+    |(?P<text><?[^<]+|<)""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+#: A slash that ends a tag and no attribute value.
+_CLOSED = re.compile(r"""(?:\A|[\s"'/])/\Z""")
+_HIDDEN_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE) for tag in HIDDEN}
 _SMOOTHING = 0.5
 
 
-class Tree(HTMLParser):
-    """Block elements and text runs of a page in page order, parents first."""
+class Tree:
+    """Block elements and text runs of a page in page order, parents first.
+
+    Markup that is broken or never ends is read as browsers do, in one pass.
+    """
 
     def __init__(self, html: str) -> None:
-        super().__init__(convert_charrefs=True)
         self.parents, self.evidence, self.texts, self.marks = [-1], [["tag=root"]], [None], [None]
-        self._open = [("", 0)]
-        self._hidden, self._links, self._run, self._linked = "", 0, [], 0
-        self.feed(html)
-        self.close()
+        self._open, self._open_tags = [("", 0)], Counter()
+        self._links, self._run, self._linked = 0, [], 0
+        at = 0
+        while token := _TOKEN.match(html, at):
+            at = token.end()
+            if token["text"]:
+                self._add_text(unescape(token["text"]))
+            elif token["tag"]:
+                tag, closed = token["tag"].lower(), _CLOSED.search(token["attributes"])
+                if token["end"]:
+                    self._end(tag)
+                elif tag not in HIDDEN:
+                    self._start(tag, token["attributes"])
+                    if closed:
+                        self._end(tag)
+                elif not closed:
+                    end = _HIDDEN_ENDS[tag].search(html, at)
+                    at = end.end() if end else len(html)
         self._end_run()
 
     def _add(self, evidence: list[str], text: str | None, mark: str | None) -> int:
@@ -56,6 +84,10 @@ class Tree(HTMLParser):
         self.marks.append(mark)
         return len(self.parents) - 1
 
+    def _add_text(self, text: str) -> None:
+        self._run.append(text)
+        self._linked += len(text) if self._links else 0
+
     def _end_run(self) -> None:
         if self._run:
             text = " ".join("".join(self._run).split())
@@ -64,42 +96,37 @@ class Tree(HTMLParser):
                 self._add([f"links={links}", f"words={min(size, 100).bit_length()}"], text, None)
             self._run, self._linked = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._hidden:
-            return
-        if tag in HIDDEN:
-            self._hidden = tag
-        elif tag == "a":
+    def _close(self) -> str:
+        tag, _ = self._open.pop()
+        self._open_tags[tag] -= 1
+        return tag
+
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag == "a":
             self._links += 1
         elif tag == "br":
             self._run.append(" ")
         elif tag in BLOCKS:
             self._end_run()
             while self._open[-1][0] == "p" or self._open[-1][0] in CLOSES.get(tag, ()):
-                self._open.pop()
-            found = dict(attrs)
-            names = {n for a in ("class", "id", "role") for n in _NAME.findall((found.get(a) or "").lower())}
+                self._close()
+            found = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
+            names = {n for a in ("class", "id", "role") for n in _NAME.findall(found.get(a, ""))}
             mark = "main" if "data-main" in found else "around" if "data-around" in found else None
             node = self._add([f"tag={tag}", *(f"name={n}" for n in sorted(names))], None, mark)
             if tag != "hr":
                 self._open.append((tag, node))
+                self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if self._hidden:
-            self._hidden = "" if tag == self._hidden else self._hidden
-        elif tag == "a":
+    def _end(self, tag: str) -> None:
+        if tag == "a":
             self._links = max(0, self._links - 1)
         elif tag in BLOCKS:
             self._end_run()
-            if any(t == tag for t, _ in self._open):
-                while self._open.pop()[0] != tag:
+            if self._open_tags[tag]:
+                while self._close() != tag:
                     pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._hidden:
-            self._run.append(data)
-            self._linked += len(data) if self._links else 0
-
     def states(self) -> list[int]:
         """The states that the marks ``data-main`` and ``data-around`` give."""
         found = [AROUND] * len(self.parents)
@@ -160,7 +187,7 @@ def marginals(model: TreeModel, trees: list[Tree]) -> list[np.ndarray]:
         for p in t.parents:
             own.append(own[p] + 1 if p >= 0 else 0)
         depth[f : f + len(own)] = own
-    levels = [np.flatnonzero(depth == d) for d in range(1, depth.max() + 1)]
+    levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])[1:]
     up = np.zeros_like(belief)
     for nodes in reversed(levels):
         up[nodes] = _log_sum(model.edge[None] + belief[nodes][:, None, :], 2)

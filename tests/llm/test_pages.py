@@ -83,6 +83,26 @@ def test_article_is_kept_without_its_surroundings(spark):
         assert found[k].text == text and found[k].n_chars == len(text)
 
 
+def test_broken_markup_is_read_to_its_end():
+    # Broken markup made up for the test, with the texts that a browser would show.
+    cases = [
+        ("a<![foo[ x ]]>b", ["ab"]),
+        ("<p>1 < 2 &amp; 3<4</p>", ["1 < 2 & 3<4"]),
+        ("a<!-- <p>no</p> --!>b<!-->c<!-- no end <p>", ["abc"]),
+        ("<![if !IE]><p title='x > y'>a</p><![endif]><p", ["a"]),
+        ("<svg/><p>a</p><SCRIPT>if (a<b) '</p>'</script ><p>b</p><script><p>c", ["a", "b"]),
+        ("<a href=x/>link</a></ x></>text", ["linktext"]),
+    ]
+    for html, texts in cases:
+        assert [t for t in main_text.Tree(html).texts if t] == texts, html
+
+
+@pytest.mark.parametrize("part", ["<div>", "<a b='", "<!--", "<![CDATA[", "<a ", "<script>", "<", "</", "&", "= "])
+def test_repeated_broken_markup_takes_linear_time(part):
+    tree = main_text.Tree(part * 100_000 + "</p>" * 100_000)
+    assert len(tree.parents) <= 100_002
+
+
 def test_held_out_layouts_are_mostly_right():
     model, right, total = main_text.train(labelled_pages(400, seed=0)), 0, 0
     for html in labelled_pages(150, seed=1):
