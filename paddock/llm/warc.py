@@ -92,6 +92,12 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         yield batch, np.array(found, np.int64)
 
 
+def _length(stated: bytes | str) -> int | None:
+    """A stated number of bytes; None for anything else, which payloads that look like records can state."""
+    stated = stated.strip()
+    return int(stated) if stated.isdigit() and stated.isascii() and len(stated) <= 15 else None
+
+
 def _parse(piece: bytes) -> tuple[dict[str, str], int] | None:
     """Header fields by lower-case name and where the record's block begins; None if this is no header."""
     end = piece.find(b"\r\n\r\n")
@@ -101,14 +107,14 @@ def _parse(piece: bytes) -> tuple[dict[str, str], int] | None:
         if not colon:
             return None
         fields[name.strip().lower().decode("utf-8", "replace")] = value.strip().decode("utf-8", "replace")
-    return (fields, end + 4) if fields.get("content-length", "").isdecimal() else None
+    return None if _length(fields.get("content-length", "")) is None else (fields, end + 4)
 
 
 def _payload(block: bytes) -> tuple[bytes, int]:
     """The payload of an HTTP block and the length that its header states."""
     head, _, payload = block.partition(b"\r\n\r\n")
-    stated = [line.partition(b":")[2] for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-    return payload, int(stated[0]) if stated else len(payload)
+    stated = [_length(line.partition(b":")[2]) for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:")]
+    return payload, stated[0] if stated and stated[0] is not None else len(payload)
 
 
 _FOUND = "file string, part long, at long, size long, next long, record_type string, record_id string, refers_to string, payload_bytes long, payload_digest string"

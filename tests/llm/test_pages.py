@@ -11,6 +11,9 @@ PAGES = "page_id long, url string, html string, text string, host string"
 # A record made up for the test: what looks like one inside a payload must not count.
 FORGED = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:777>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
 
+# Likewise made up: lengths that are no numbers or too large for one.
+WRONG_LENGTHS = "".join(f"WARC/1.1\r\nContent-Length: {a}\r\n\r\nContent-Length: {b}\r\n\r\nx" for a, b in ((40, "many"), ("²", 1), ("9" * 30, 1), ("9" * 5000, 1), (40, "9" * 5000)))
+
 
 @pytest.fixture
 def small_splits(spark):
@@ -23,7 +26,7 @@ def small_splits(spark):
 
 
 def test_archives_round_trip_over_small_splits(spark, small_splits):
-    payloads = ["x" * 1500, "x" * 1500, None, "", "abc" + FORGED + "tail" * 300, "WARC/1.1\r\n", FORGED, "é" * 700, "\r\n\r\nWARC/1.1\r\n\r\n\r\n" * 90, "abc" + FORGED + "tail" * 300, "short", "short"]
+    payloads = ["x" * 1500, "x" * 1500, None, "", "abc" + FORGED + "tail" * 300, "WARC/1.1\r\n", FORGED, "é" * 700, "\r\n\r\nWARC/1.1\r\n\r\n\r\n" * 90, "abc" + FORGED + "tail" * 300, "short", "short", WRONG_LENGTHS]
     rows = [(k, None if k == 3 else "a\r\nb", h, "t", "h") for k, h in enumerate(payloads)]
     found = {r.page_id: r for r in warc.archive_pages(spark.createDataFrame(rows, PAGES).repartition(3)).collect()}
     assert len(found) == len(rows)
