@@ -18,6 +18,16 @@ def race_stints(spark: SparkSession, folder: str) -> DataFrame:
     return racecraft.race_stints(land.rows("lap_times"), land.rows("pit_stops"))
 
 
+def tyre_pace(spark: SparkSession, folder: str) -> DataFrame:
+    land = landing(spark, folder)
+    return racecraft.tyre_pace(*(land.rows(f) for f in ("lap_times", "pit_stops", "races")))
+
+
+def comeback_drives(spark: SparkSession, folder: str) -> DataFrame:
+    land = landing(spark, folder)
+    return racecraft.comeback_drives(land.rows("lap_times"), land.rows("results"))
+
+
 def lap_record_progression(spark: SparkSession, folder: str) -> DataFrame:
     land = landing(spark, folder)
     return racecraft.lap_record_progression(*(land.rows(f) for f in ("lap_times", "races", "circuits", "drivers")))

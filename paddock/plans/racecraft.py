@@ -48,8 +48,8 @@ def lap_time_summary(lap_times_raw: DataFrame) -> DataFrame:
     )
 
 
-def race_stints(lap_times_raw: DataFrame, pit_stops_raw: DataFrame) -> DataFrame:
-    """Per race, driver and stint between pit stops: its laps and their fastest and median time.
+def laps_in_stints(lap_times_raw: DataFrame, pit_stops_raw: DataFrame) -> DataFrame:
+    """Every current lap with its ``stint`` (from 1) and ``laps_since_stop``, counted from the start in the first stint.
 
     A stop on a lap ends the stint with that lap.
     """
@@ -57,8 +57,17 @@ def race_stints(lap_times_raw: DataFrame, pit_stops_raw: DataFrame) -> DataFrame
     stops = current_stops(pit_stops_raw).select("race_id", "driver_id", "lap").distinct()
     events = laps.unionByName(stops.withColumn("stop", F.lit(1)), allowMissingColumns=True)
     earlier = Window.partitionBy("race_id", "driver_id").orderBy("lap").rangeBetween(Window.unboundedPreceding, -1)
-    stint = (F.coalesce(F.sum("stop").over(earlier), F.lit(0)) + 1).cast("int")
-    return events.withColumn("stint", stint).filter("stop = 0").groupBy("race_id", "driver_id", "stint").agg(
+    last_stop = F.max(F.when(F.col("stop") == 1, F.col("lap"))).over(earlier)
+    return events.select(
+        "*",
+        (F.coalesce(F.sum("stop").over(earlier), F.lit(0)) + 1).cast("int").alias("stint"),
+        (F.col("lap") - F.coalesce(last_stop, F.lit(0))).alias("laps_since_stop"),
+    ).filter("stop = 0")
+
+
+def race_stints(lap_times_raw: DataFrame, pit_stops_raw: DataFrame) -> DataFrame:
+    """Per race, driver and stint between pit stops: its laps and their fastest and median time."""
+    return laps_in_stints(lap_times_raw, pit_stops_raw).groupBy("race_id", "driver_id", "stint").agg(
         F.min("lap").alias("first_lap"),
         F.max("lap").alias("last_lap"),
         F.count("*").alias("laps"),
@@ -67,6 +76,28 @@ def race_stints(lap_times_raw: DataFrame, pit_stops_raw: DataFrame) -> DataFrame
     )
 
 
+def tyre_pace(lap_times_raw: DataFrame, pit_stops_raw: DataFrame, races_raw: DataFrame) -> DataFrame:
+    """Per circuit and laps since the last pit stop: timed laps, their fastest and mean time (ms), a curve of tyre wear."""
+    races = latest_per_key(races_raw, ["raceId"]).select(F.col("raceId").alias("race_id"), F.col("circuitId").alias("circuit_id"))
+    laps = laps_in_stints(lap_times_raw, pit_stops_raw).filter("milliseconds IS NOT NULL").join(races, "race_id")
+    return laps.groupBy("circuit_id", "laps_since_stop").agg(
+        F.count("*").alias("laps"), F.min("milliseconds").alias("fastest_ms"), F.avg("milliseconds").alias("mean_ms")
+    )
+
+
+def comeback_drives(lap_times_raw: DataFrame, results_raw: DataFrame) -> DataFrame:
+    """Per race the classified cars that gained most places between the end of the first lap and the finish.
+
+    Cars with equal gains all count. A race in which nobody gained a place has no row.
+    """
+    first_laps = current_laps(lap_times_raw.filter("lap = 1")).select("race_id", "driver_id", F.col("position").alias("first_lap_position"))
+    cars = one_result_per_car(results_raw).select("race_id", "driver_id", "position").join(first_laps, ["race_id", "driver_id"])
+    gains = cars.withColumn("places_gained", F.col("first_lap_position") - F.col("position")).filter("places_gained > 0")
+    most = F.max("places_gained").over(Window.partitionBy("race_id"))
+    top = gains.withColumn("most", most).filter("places_gained = most")
+    return top.select("race_id", "driver_id", "first_lap_position", "position", "places_gained")
+
+
 def lap_record_progression(lap_times_raw: DataFrame, races_raw: DataFrame, circuits_raw: DataFrame, drivers_raw: DataFrame) -> DataFrame:
     """Every lap that was faster than all laps at its circuit on earlier dates, and the best of its date."""
     races = latest_per_key(races_raw, ["raceId"]).select(F.col("raceId").alias("race_id"), F.col("circuitId").alias("circuit_id"), F.col("date").alias("race_date"))

@@ -580,6 +580,27 @@ FROM (SELECT l.*, 1 + (SELECT count(DISTINCT s.lap) FROM stops s
 GROUP BY raceId, driverId, stint
 """
 
+TYRE_PACE_SQL = _FEEDS + """,
+aged AS (
+    SELECT l.*, l.lap - coalesce((SELECT max(s.lap) FROM stops s
+                                  WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap < l.lap), 0) AS age
+    FROM laps l WHERE l.milliseconds IS NOT NULL
+)
+SELECT r.circuitId AS circuit_id, a.age AS laps_since_stop, count(*) AS laps, min(a.milliseconds) AS fastest_ms, avg(a.milliseconds) AS mean_ms
+FROM aged a JOIN race r ON a.raceId = r.raceId
+GROUP BY ALL
+"""
+
+COMEBACK_DRIVES_SQL = _FEEDS + """,
+gain AS (
+    SELECT c.raceId, c.driverId, l.position AS first_lap_position, c.position, l.position - c.position AS places_gained
+    FROM cars c JOIN laps l ON c.raceId = l.raceId AND c.driverId = l.driverId AND l.lap = 1
+)
+SELECT raceId AS race_id, driverId AS driver_id, first_lap_position, position, places_gained
+FROM gain g
+WHERE places_gained > 0 AND places_gained = (SELECT max(o.places_gained) FROM gain o WHERE o.raceId = g.raceId)
+"""
+
 LAP_RECORD_PROGRESSION_SQL = _FEEDS + """,
 timed AS (
     SELECT r.circuitId, r.date, l.* FROM laps l JOIN race r ON l.raceId = r.raceId WHERE l.milliseconds IS NOT NULL

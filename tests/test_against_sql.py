@@ -39,6 +39,8 @@ PURE = [
     (streams.weekly_delivery_windows, sql.WEEKLY_DELIVERY_WINDOWS_SQL),
     (racecraft.lap_time_summary, sql.LAP_TIME_SUMMARY_SQL),
     (racecraft.race_stints, sql.RACE_STINTS_SQL),
+    (racecraft.tyre_pace, sql.TYRE_PACE_SQL),
+    (racecraft.comeback_drives, sql.COMEBACK_DRIVES_SQL),
     (racecraft.lap_record_progression, sql.LAP_RECORD_PROGRESSION_SQL),
     (racecraft.qualifying_vs_finish, sql.QUALIFYING_VS_FINISH_SQL),
     (racecraft.team_pit_stops, sql.TEAM_PIT_STOPS_SQL),
