@@ -4,7 +4,7 @@ Deliveries land as Parquet files under a folder per feed,
 ``<root>/<feed>/file_date=<yyyy-MM-dd>/``. A file stream picks up only new
 files; its checkpoint makes a restart resume where it stopped.
 
-Each micro-batch is handled in ``foreachBatch`` in two steps:
+Each micro-batch of results is handled in ``foreachBatch`` in two steps:
 
 1. The batch's raw rows are appended to a raw log, partitioned by race
    bucket and micro-batch id. A replayed batch (the sink is at-least-once)
@@ -47,33 +47,26 @@ def log_path(ws: Workspace, stream: str) -> str:
     return f"{ws.root}/raw_log/{stream}"
 
 
-def append_to_log(spark: SparkSession, ws: Workspace, stream: str, feed: str, batch: DataFrame, batch_id: int) -> list[int]:
-    """Store a micro-batch in the stream's raw log; returns the touched race buckets.
+def append_to_log(spark: SparkSession, ws: Workspace, stream: str, batch: DataFrame, batch_id: int) -> list[int]:
+    """Store a micro-batch of results in the stream's raw log; returns the touched race buckets.
 
     A result can be sent again under another race. The buckets that held it
     before are touched too.
     """
-    spec = FEED_SPECS[feed]
-    rows = batch.withColumn(BUCKET, race_bucket(F.col("raceId"), spec.bucket_width))
+    rows = batch.withColumn(BUCKET, race_bucket(F.col("raceId"), FEED_SPECS["results"].bucket_width))
     rows = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
     path = log_path(ws, stream)
     replace_partitions(rows, path, [BUCKET, BATCH])
     log = spark.read.parquet(path)
     new = log.filter(F.col(BATCH) == batch_id)
-    touched = new.select(BUCKET)
-    if feed == "results":
-        touched = touched.unionByName(log.join(new.select("resultId").distinct(), "resultId", "left_semi").select(BUCKET))
-    return partition_values(touched, BUCKET)
+    return partition_values(log.join(new.select("resultId").distinct(), "resultId", "left_semi"), BUCKET)
 
 
-def logged_rows(spark: SparkSession, ws: Workspace, stream: str, feed: str, buckets: list[int]) -> DataFrame:
-    """All logged raw rows of the given race buckets, from every micro-batch.
-
-    For results, also the rows that the same results have in other buckets.
-    """
+def logged_rows(spark: SparkSession, ws: Workspace, stream: str, buckets: list[int]) -> DataFrame:
+    """All logged rows of the given race buckets, and those that the same results have in other buckets."""
     log = spark.read.parquet(log_path(ws, stream)).drop(BATCH)
     rows = log.filter(F.col(BUCKET).isin(buckets))
-    return log.join(rows.select("resultId").distinct(), "resultId", "left_semi") if feed == "results" else rows
+    return log.join(rows.select("resultId").distinct(), "resultId", "left_semi")
 
 
 def rebuild_buckets(

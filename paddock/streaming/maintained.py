@@ -4,10 +4,12 @@
 * the scored top-ten table, merged per micro-batch;
 * season driver standings, recomputed for the seasons a micro-batch touches.
 
-Every handler rebuilds the race buckets a micro-batch touches from the raw
-log (see ``paddock.streaming.deliveries``), so the final tables equal the
-batch jobs over the same deliveries whatever the micro-batch boundaries,
-restarts or repeated deliveries. Dimension snapshots are read from the
+A lap's row depends on its latest delivery alone, so lap times are merged
+straight into their table. A result also depends on the other results of its
+delivery, so those handlers rebuild the race buckets a micro-batch touches from
+a raw log (see ``paddock.streaming.deliveries``). Either way the final tables
+equal the batch jobs over the same deliveries whatever the micro-batch
+boundaries, restarts or repeated deliveries. Dimension snapshots are read from the
 landing tables as static inputs.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock.operators.keys import latest_per_key
-from paddock.operators.tables import partition_values, race_bucket, read_table, replace_partitions, write_table
+from paddock.operators.tables import partition_values, race_bucket, read_table, replace_partitions, upsert_partitioned, write_table
 from paddock.plans import marts
 from paddock.plans.feeds import BUCKET, FEED_SPECS
 from paddock.streaming.deliveries import (
@@ -48,10 +50,10 @@ def _lap_times_build(rows: DataFrame) -> DataFrame:
     return _with_bucket(latest_per_key(spec.project(rows), list(spec.key)), "lap_times")
 
 
-def _upsert_handler(spark: SparkSession, ws: Workspace, stream: str, feed: str, table: str, build, after=None):
+def _results_handler(spark: SparkSession, ws: Workspace, stream: str, table: str, build, after=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        buckets = append_to_log(spark, ws, stream, feed, batch, batch_id)
-        rows = logged_rows(spark, ws, stream, feed, buckets)
+        buckets = append_to_log(spark, ws, stream, batch, batch_id)
+        rows = logged_rows(spark, ws, stream, buckets)
         rebuild_buckets(spark, table_path(ws, table), rows, build, buckets)
         if after is not None:
             after(rows)
@@ -61,14 +63,18 @@ def _upsert_handler(spark: SparkSession, ws: Workspace, stream: str, feed: str,
 
 def start_results_upsert(spark: SparkSession, folder: str, ws: Workspace, available_now: bool = True) -> StreamingQuery:
     """Keep the processed results table current from the results landing folder."""
-    handler = _upsert_handler(spark, ws, "results", "results", "results", _results_build)
+    handler = _results_handler(spark, ws, "results", "results", _results_build)
     return run_stream(delivery_stream(spark, folder, "results"), handler, ws.checkpoint("results"), available_now)
 
 
 def start_lap_times_upsert(spark: SparkSession, folder: str, ws: Workspace, available_now: bool = True) -> StreamingQuery:
     """Keep the processed lap_times table current; the latest delivery wins per lap."""
-    handler = _upsert_handler(spark, ws, "lap_times", "lap_times", "lap_times", _lap_times_build)
-    return run_stream(delivery_stream(spark, folder, "lap_times"), handler, ws.checkpoint("lap_times"), available_now)
+    keys = FEED_SPECS["lap_times"].key
+
+    def handle(batch: DataFrame, _: int) -> None:
+        upsert_partitioned(spark, table_path(ws, "lap_times"), _lap_times_build(batch), keys, BUCKET, version="file_date")
+
+    return run_stream(delivery_stream(spark, folder, "lap_times"), handle, ws.checkpoint("lap_times"), available_now)
 
 
 def start_scored_results(
@@ -83,7 +89,7 @@ def start_scored_results(
         scored = marts.scored_from_rows(rows, dims.rows("races"), dims.rows("drivers"), dims.rows("constructors"))
         return _with_bucket(scored, "results")
 
-    handler = _upsert_handler(spark, ws, "scored", "results", "calculated_race_results", build)
+    handler = _results_handler(spark, ws, "scored", "calculated_race_results", build)
     return run_stream(delivery_stream(spark, folder, "results"), handler, ws.checkpoint("scored"), available_now)
 
 
@@ -114,7 +120,7 @@ def start_driver_standings(
         else:
             replace_partitions(out, path, ["race_year"], touched=seasons)
 
-    handler = _upsert_handler(spark, ws, "standings", "results", "standings_results", _results_build, after)
+    handler = _results_handler(spark, ws, "standings", "standings_results", _results_build, after)
     return run_stream(delivery_stream(spark, folder, "results"), handler, ws.checkpoint("standings"), available_now)
 
 

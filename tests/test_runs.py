@@ -5,8 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from paddock.operators.keys import latest_per_key
 from paddock.operators.tables import race_bucket
 from paddock.plans import marts, runs
+from paddock.plans.feeds import FEED_SPECS
 from paddock.plans.ingest import load_delivery, read_processed, table_path
 from paddock.sources.files import file_stamps
 from paddock.sources.landing import TableLanding
@@ -94,6 +96,20 @@ def test_untouched_partitions_keep_their_files(spark):
     assert again == got
 
 
+def test_lap_times_stream_survives_restarts_and_repeats(spark, odd):
+    land = TableLanding(spark, odd)
+    ws = Workspace.create(spark, "test-stream")
+    root = ws.path("landing/lap_times")
+    dates = land.dates()
+    for batch in (dates[1:], dates[:1], dates[:2]):  # late and repeated deliveries change no newer lap
+        for d in batch:
+            land.delivery("lap_times", d).drop("file_date").write.mode("append").parquet(f"{root}/file_date={d}")
+        maintained.start_lap_times_upsert(spark, root, ws).awaitTermination()
+    spec = FEED_SPECS["lap_times"]
+    want = latest_per_key(spec.project(land.rows("lap_times")), list(spec.key))
+    _same(maintained.read_streamed(spark, ws, "lap_times").select(*want.columns), want)
+
+
 def test_results_stream_survives_restarts_and_repeats(spark, odd):
     land = TableLanding(spark, odd)
     ws = Workspace.create(spark, "test-stream")
