@@ -8,8 +8,9 @@ and defined behaviour for nulls, repeated rows and empty tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, language, main_text, mixture, quality_model, quality_rules, shards, simhash, url_rules, warc
+from paddock.llm import decontamination, language, main_text, mixture, nearest, quality_model, quality_rules, shards, simhash, url_rules, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +77,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from web archives that were written with all pages."""
     return warc.archive_pages(table(spark, folder, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth, by cosine."""
+    return nearest.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
