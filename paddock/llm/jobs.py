@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, language, main_text, mixture, nearest, quality_model, quality_rules, shards, simhash, url_rules, warc
+from paddock.llm import decontamination, language, lexical, main_text, mixture, nearest, quality_model, quality_rules, shards, simhash, url_rules, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings to every fiftieth, by cosine."""
     return nearest.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm import graph_index
+from paddock.llm.batches import runs
 from paddock.llm.stored import Steps
 
 SHARD_VECTORS = 8192
@@ -81,19 +82,6 @@ def index_vectors(rows: DataFrame, steps: Steps, most: int = 5, shard_vectors: i
     return VectorIndex(steps.keep(dealt.groupBy(*_PLACE).applyInArrow(_grow, schema), "graph"), shards, most)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Consecutive rows that are equal in ``keys``, batch by batch."""
-    for batch in batches:
-        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
-        change = np.zeros(max(0, batch.num_rows - 1), bool)
-        for c in columns:
-            change |= c[1:] != c[:-1]
-        cuts = [0, *(np.flatnonzero(change) + 1), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:]):
-            if b > a:
-                yield tuple(int(c[a]) for c in columns), batch.slice(a, b - a)
-
-
 class _Shard:
     """One shard's graph as it is searched."""
 
@@ -141,7 +129,7 @@ def search(index: VectorIndex, queries: DataFrame, most: int = 5, beam: int = SE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, parts, shard = None, [], None
-        for (*place, asks), rows in _runs(batches, [*_PLACE, "asks"]):
+        for (*place, asks), rows in runs(batches, [*_PLACE, "asks"]):
             if place != at:
                 at, parts, shard = place, [], None
             if not asks:
