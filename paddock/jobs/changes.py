@@ -10,20 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.jobs.common import DEFAULT_DATE, landing, workspace
-from paddock.operators.merge import check_unambiguous, delete_where, update_where, upsert_all, upsert_columns
+from paddock.operators.merge import check_unambiguous, update_where, upsert_all, upsert_columns
 from paddock.operators.tables import (
     drop_partitions,
     insert_overwrite_partitions,
     partition_column_last,
     partition_values,
-    replace_partitions,
-    stage_and_replace,
     upsert_partitioned,
-    write_table,
 )
+from paddock.operators.keyed import KeyedTable
 from paddock.operators.keys import latest_per_key
 from paddock.plans.feeds import BUCKET, FEED_SPECS
-from paddock.plans.ingest import load_feed_history, prepare, read_processed, table_path
+from paddock.plans.ingest import fact_table, load_feed_history, prepare, read_processed
 from paddock.sources.files import remove_tree
 
 MERGE_DEMO_DDL = (
@@ -31,9 +29,9 @@ MERGE_DEMO_DDL = (
 )
 
 
-def _merge_day(spark: SparkSession, path: str, staging: str, day: DataFrame) -> None:
-    target = spark.read.parquet(path)
+def _merge_day(table: KeyedTable, day: DataFrame) -> None:
     keys = ["driver_id"]
+    target = table.current().join(day.select(*keys), keys, "left_semi")
     check_unambiguous(target, day, keys)
     now = F.current_timestamp()
     merged = upsert_columns(
@@ -54,7 +52,7 @@ def _merge_day(spark: SparkSession, path: str, staging: str, day: DataFrame) ->
             "created_date": now,
         },
     )
-    stage_and_replace(spark, merged, path, staging)
+    table.append(table.next_label(), merged)
 
 
 def drivers_three_day_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,11 +81,11 @@ def drivers_three_day_merge(spark: SparkSession, folder: str) -> DataFrame:
         upper.filter(F.col("driver_id").between(1, 5) | F.col("driver_id").between(16, 20)),
     ]
     ws = workspace(spark, "three-day-merge")
-    path = ws.path("drivers_merge")
-    write_table(spark.createDataFrame([], MERGE_DEMO_DDL), path)
+    table = KeyedTable(spark, ws.path("drivers_merge"), ("driver_id",), ws.owned)
+    table.append(table.next_label(), spark.createDataFrame([], MERGE_DEMO_DDL))
     for day in days:
-        _merge_day(spark, path, ws.staging("drivers_merge"), day)
-    return spark.read.parquet(path)
+        _merge_day(table, day)
+    return table.current()
 
 
 def _stored_results(spark: SparkSession, folder: str, label: str):
@@ -99,10 +97,9 @@ def _stored_results(spark: SparkSession, folder: str, label: str):
 def scored_results_update(spark: SparkSession, folder: str, base: int = 11) -> DataFrame:
     """``UPDATE results SET points = base - position WHERE position <= 10``, stored."""
     ws = _stored_results(spark, folder, "results-update")
-    path = table_path(ws, "results")
-    df = read_processed(spark, ws, "results", with_bucket=True)
-    changed = update_where(df, F.col("position") <= 10, {"points": F.lit(base) - F.col("position")})
-    replace_partitions(changed, path, [BUCKET])
+    table, hit = fact_table(spark, ws, "results"), F.col("position") <= 10
+    changed = update_where(table.current().where(hit), hit, {"points": F.lit(base) - F.col("position")})
+    table.append(table.next_label(), changed)
     out = read_processed(spark, ws, "results")
     return out.select("result_id", "race_id", "driver_id", "position", "points")
 
@@ -110,10 +107,9 @@ def scored_results_update(spark: SparkSession, folder: str, base: int = 11) -> D
 def scored_results_delete(spark: SparkSession, folder: str) -> DataFrame:
     """``DELETE FROM results WHERE position > 10``, stored; NULL positions stay."""
     ws = _stored_results(spark, folder, "results-delete")
-    path = table_path(ws, "results")
-    df = read_processed(spark, ws, "results", with_bucket=True)
-    kept = delete_where(df, F.col("position") > 10)
-    stage_and_replace(spark, kept, path, ws.staging("results"), [BUCKET])
+    table = fact_table(spark, ws, "results")
+    rows = table.current()
+    table.append(table.next_label(), rows.limit(0), removed=rows.where(F.col("position") > 10))
     out = read_processed(spark, ws, "results")
     return out.select("result_id", "race_id", "driver_id", "position", "points")
 

@@ -196,7 +196,7 @@ def points_races_by_year_driver(spark: SparkSession, folder: str, years: tuple[i
 def season_driver_points_rank(spark: SparkSession, folder: str, years: tuple[int, ...] = (2019, 2020)) -> DataFrame:
     """Driver names ranked by points within each season; ties share a rank."""
     agg = points_races_by_year_driver(spark, folder, years)
-    return rank_rows(agg, "rank", ["race_year"], [F.desc("total_points")], -F.floor(F.coalesce("total_points", F.lit(-1.0))))
+    return rank_rows(agg, "rank", ["race_year"], ["total_points"])
 
 
 def first_circuits(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

@@ -1,8 +1,7 @@
 """Drivers history jobs: every drivers snapshot recorded as a version.
 
 Version ``i`` is the ``i``-th drivers delivery in date order, stamped with
-midnight UTC of its ``file_date``. The history and its versions table are
-stored after every version, so each step reads files, not a growing lineage.
+midnight UTC of its ``file_date``. All versions are recorded in one pass.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import day_start_utc
 from paddock.jobs.common import landing, workspace
 from paddock.operators import history as H
+from paddock.operators.keyed import KeyedTable
 from paddock.operators.keys import latest_per_key
 from paddock.operators.merge import insert_missing
-from paddock.operators.tables import stage_and_replace, write_table
 from paddock.plans.feeds import BUSINESS_COLUMNS, FEED_SPECS
 
 KEYS = ["driver_id"]
@@ -30,54 +29,48 @@ def _snapshots(spark: SparkSession, folder: str):
     return rows, dates
 
 
-def _state(rows: DataFrame, file_date: str) -> DataFrame:
-    return rows.filter(F.col("file_date") == F.lit(file_date)).select(*COLUMNS)
-
-
 class StoredHistory:
-    """A history table and its versions table kept in a workspace."""
+    """A history table and its versions table kept in a workspace.
+
+    Recording a version appends the rows that it changes; see ``paddock.operators.keyed``.
+    """
 
     def __init__(self, spark: SparkSession, ws, name: str = "drivers_history"):
         self.spark = spark
-        self.ws = ws
-        self.rows_path = ws.path(name)
-        self.versions_path = ws.path(f"{name}_versions")
+        self._rows = KeyedTable(spark, ws.path(name), (*KEYS, "from_version"), ws.owned)
+        self._versions = KeyedTable(spark, ws.path(f"{name}_versions"), ("version",), ws.owned)
 
     def rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.rows_path)
+        return self._rows.current()
 
     def versions(self) -> DataFrame:
-        return self.spark.read.parquet(self.versions_path)
-
-    def _store(self, rows: DataFrame, versions: DataFrame) -> None:
-        stage_and_replace(self.spark, rows, self.rows_path, self.ws.staging("history"))
-        stage_and_replace(self.spark, versions, self.versions_path, self.ws.staging("versions"))
-
-    def start(self, state: DataFrame, ts) -> None:
-        write_table(H.start_history(state, ts), self.rows_path)
-        write_table(H.add_version(H.new_versions_table(self.spark), 0, ts), self.versions_path)
+        return self._versions.current()
 
-    def next_version(self) -> int:
-        return int(self.versions().agg(F.max("version")).collect()[0][0]) + 1
+    def store(self, rows: DataFrame, versions: DataFrame) -> None:
+        self._rows.append(self._rows.next_label(), rows)
+        self._versions.append(self._versions.next_label(), versions)
 
     def record(self, state: DataFrame, ts) -> int:
-        v = self.next_version()
-        self._store(H.record_version(self.rows(), state, KEYS, v, ts), H.add_version(self.versions(), v, ts))
+        v = int(self.versions().agg(F.max("version")).collect()[0][0]) + 1
+        self.store(H.version_changes(self.rows(), state, KEYS, v, ts), H.add_version(H.new_versions_table(self.spark), v, ts))
         return v
 
     def purge(self, cutoff) -> None:
-        self._store(H.purge_history(self.rows(), cutoff), H.mark_purged(self.versions(), cutoff))
+        """Versions become unreadable before rows go, so that no read meets half a state."""
+        self._versions.append(self._versions.next_label(), H.mark_purged(self.versions(), cutoff))
+        rows = self.rows()
+        old = rows.join(H.purge_history(rows, cutoff), [*KEYS, "from_version"], "left_anti")
+        self._rows.append(self._rows.next_label(), rows.limit(0), removed=old)
+        self._rows.compact()
 
 
 def _recorded(spark: SparkSession, folder: str, label: str) -> StoredHistory:
     rows, dates = _snapshots(spark, folder)
+    versions = spark.createDataFrame(list(enumerate(dates)), "version int, file_date string")
+    states = rows.join(versions, "file_date").select(*COLUMNS, "version")
+    versions = versions.select("version", day_start_utc(F.col("file_date")).cast("timestamp").alias("ts"), F.lit(True).alias("readable"))
     hist = StoredHistory(spark, workspace(spark, label))
-    for i, d in enumerate(dates):
-        ts = day_start_utc(F.lit(d))
-        if i == 0:
-            hist.start(_state(rows, d), ts)
-        else:
-            hist.record(_state(rows, d), ts)
+    hist.store(H.history_of(states, versions, KEYS), versions)
     return hist
 
 
@@ -86,7 +79,8 @@ def drivers_history_start(spark: SparkSession, folder: str, ts: str = "2021-04-1
     raw = landing(spark, folder).rows("drivers")
     current = latest_per_key(FEED_SPECS["drivers"].project(raw), KEYS).select(*COLUMNS)
     hist = StoredHistory(spark, workspace(spark, "history-start"))
-    hist.start(current, F.to_timestamp(F.lit(ts + " UTC"), "yyyy-MM-dd HH:mm:ss z"))
+    start = F.to_timestamp(F.lit(ts + " UTC"), "yyyy-MM-dd HH:mm:ss z")
+    hist.store(H.start_history(current, start), H.add_version(H.new_versions_table(spark), 0, start))
     return hist.rows()
 
 

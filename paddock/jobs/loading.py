@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.jobs.common import DEFAULT_DATE, landing, workspace
 from paddock.plans import runs
+from paddock.plans.feeds import FEED_SPECS
 from paddock.plans.ingest import ingest_all, load_feed_history
 from paddock.workspace import Workspace
 
@@ -104,3 +105,19 @@ def season_partitions(spark: SparkSession, folder: str) -> DataFrame:
     databases = _databases(ws)
     runs.backfill(spark, land, ws, tables=(), feeds=runs.STAGE_FEEDS["standings"], stages=("standings",), databases=databases)
     return runs.season_partitions(spark, databases)
+
+
+def compact_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivery of the fact feeds, then compact their tables.
+
+    One row per table with the rows that readers get and the stored data files,
+    each before and after.
+    """
+    land = landing(spark, folder)
+    ws = workspace(spark, "compaction")
+    feeds = [f for f, spec in FEED_SPECS.items() if spec.is_fact]
+    for d in land.dates():
+        ingest_all(spark, land, ws, d, count=False, feeds=feeds)
+    return spark.createDataFrame(
+        runs.compact_facts(spark, ws, feeds), "table_name string, rows_before bigint, rows_after bigint, files_before bigint, files_after bigint"
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.jobs.common import DEFAULT_DATE, landing, workspace
 from paddock.plans import marts, runs
+from paddock.plans.feeds import FEED_SPECS
 
 _RR_FEEDS = runs.STAGE_FEEDS["race_results"]
 
@@ -56,3 +57,10 @@ def season_results_slice(spark: SparkSession, folder: str, file_date: str = DEFA
     return marts.season_slice(rr, file_date).select(
         "race_id", "driver_id", "race_year", "file_date", "points", "position"
     )
+
+
+def results_as_raced(spark: SparkSession, folder: str) -> DataFrame:
+    """Every result with the driver, team and circuit details on record on race day."""
+    land = landing(spark, folder)
+    snapshots = {f: FEED_SPECS[f].project(land.rows(f)) for f in ("drivers", "constructors", "circuits")}
+    return marts.results_as_raced(marts.processed_results(land.rows("results")), marts.current_rows("races", land.rows("races")), snapshots)

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.merge import upsert_all
+
 VALIDITY = ("from_version", "to_version", "from_ts", "to_ts")
 
 
@@ -40,43 +42,50 @@ def start_history(state: DataFrame, ts: Column) -> DataFrame:
     )
 
 
-def record_version(history: DataFrame, new_state: DataFrame, keys: Sequence[str], version: int, ts: Column) -> DataFrame:
-    """Apply a new full state as ``version``.
+def history_of(snapshots: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history of all states at once.
+
+    ``snapshots`` holds every state's rows with their ``version``, ``versions`` the
+    numbers from 0 without gaps and their ``ts``. Each run of versions in which a key
+    keeps equal values, compared NULL-safely, is one row. Equals recording the
+    states one after another, with a single shuffle by key.
+    """
+    values = [c for c in snapshots.columns if c not in (*keys, "version")]
+    row, by_key = F.struct(*values), Window.partitionBy(*keys).orderBy("version")
+    goes_on = (F.lag("version").over(by_key) == F.col("version") - 1) & F.lag(row).over(by_key).eqNullSafe(row)
+    runs = snapshots.withColumn("_starts", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn("_run", F.sum("_starts").over(by_key))
+    runs = runs.groupBy(*keys, "_run").agg(F.min("version").alias("from_version"), (F.max("version") + 1).alias("to_version"), F.first(row).alias("_row"))
+    times = versions.select(F.col("version").cast("int").alias("version"), "ts")
+    start, end = (times.select(F.col("version").alias(f"{side}_version"), F.col("ts").alias(f"{side}_ts")) for side in ("from", "to"))
+    closed = runs.join(start, "from_version").join(end.withColumn("_ends", F.lit(True)), "to_version", "left")
+    to_version = F.when(F.col("_ends"), F.col("to_version")).cast("int").alias("to_version")
+    return closed.select(*keys, "_row.*", F.col("from_version").cast("int").alias("from_version"), to_version, "from_ts", "to_ts").select(
+        *(c for c in snapshots.columns if c != "version"), *VALIDITY
+    )
+
+
+def version_changes(history: DataFrame, new_state: DataFrame, keys: Sequence[str], version: int, ts: Column) -> DataFrame:
+    """The history rows that a new full state, recorded as ``version``, closes or opens.
 
-    Unchanged rows stay open. Changed and missing rows are closed at this
-    version; changed and new rows are opened. Values compare NULL-safely.
-    Keys must be unique in ``new_state``.
+    Changed and missing rows are closed at this version; changed and new rows are
+    opened. Values compare NULL-safely. Keys must be unique in ``new_state``.
     """
     cols = business_columns(history)
     values = [c for c in cols if c not in keys]
-    closed = history.filter(F.col("to_version").isNotNull())
-    open_ = history.filter(F.col("to_version").isNull())
-    o = open_.select(*keys, F.struct(*values).alias("_old"), *VALIDITY)
-    n = new_state.select(*keys, F.struct(*values).alias("_new"))
-    j = o.join(n, list(keys), "full_outer")
-    same = F.col("_old").eqNullSafe(F.col("_new"))
-    has_old = F.col("from_version").isNotNull()
-    has_new = F.col("_new").isNotNull()
-    v = F.lit(version).cast("int")
-    ts = ts.cast("timestamp")
-    kept_or_closed = j.filter(has_old).select(
-        *keys,
-        *[F.col(f"_old.{c}").alias(c) for c in values],
-        "from_version",
-        F.when(same, F.col("to_version")).otherwise(v).alias("to_version"),
-        "from_ts",
-        F.when(same, F.col("to_ts")).otherwise(ts).alias("to_ts"),
-    )
-    opened = j.filter(has_new & ~same).select(
-        *keys,
-        *[F.col(f"_new.{c}").alias(c) for c in values],
-        v.alias("from_version"),
-        F.lit(None).cast("int").alias("to_version"),
-        ts.alias("from_ts"),
-        F.lit(None).cast("timestamp").alias("to_ts"),
-    )
-    order = list(cols) + list(VALIDITY)
-    return closed.select(*order).unionByName(kept_or_closed.select(*order)).unionByName(opened.select(*order))
+    old = history.filter(F.col("to_version").isNull()).select(*keys, F.struct(*values).alias("_old"), "from_version", "from_ts")
+    new = new_state.select(*keys, F.struct(*values).alias("_new"))
+    changed = old.join(new, list(keys), "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    at, when = F.lit(version).cast("int"), ts.cast("timestamp")
+    closed = changed.where("_old IS NOT NULL").select(*keys, "_old.*", "from_version", at.alias("to_version"), "from_ts", when.alias("to_ts"))
+    nothing = (F.lit(None).cast("int").alias("to_version"), F.lit(None).cast("timestamp").alias("to_ts"))
+    opened = changed.where("_new IS NOT NULL").select(*keys, "_new.*", at.alias("from_version"), nothing[0], when.alias("from_ts"), nothing[1])
+    return closed.unionByName(opened).select(*cols, *VALIDITY)
+
+
+def record_version(history: DataFrame, new_state: DataFrame, keys: Sequence[str], version: int, ts: Column) -> DataFrame:
+    """The history after a new full state; unchanged rows stay open."""
+    changes = version_changes(history, new_state, keys, version, ts)
+    return upsert_all(history, changes, [*keys, "from_version"])
 
 
 def new_versions_table(spark: SparkSession) -> DataFrame:

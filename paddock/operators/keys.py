@@ -8,6 +8,7 @@ map side and a hot key never has to travel as a whole group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,17 +48,16 @@ def rows_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def rank_rows(df: DataFrame, name: str, within: Sequence[str], order: Sequence[Column], coarse: Column) -> DataFrame:
-    """``df`` with ``rank()`` over ``within`` and ``order``, without one task per group.
+def rank_rows(df: DataFrame, name: str, within: Sequence[str], scores: Sequence[str]) -> DataFrame:
+    """``df`` with ``rank()`` within groups by falling ``scores``, NULLs last.
 
-    ``coarse`` is a number that never falls along ``order``. Rows are counted
-    by it, the counts are summed up in order, and only rows with the same
-    number are sorted together.
+    Rows are counted by score, and the counts summed up from the top; each row then
+    looks up the rank of its score. However many rows tie, none are sorted, and
+    both uses of ``df`` share its last shuffle.
     """
-    binned = df.withColumn("_bin", coarse)
-    before = Window.partitionBy(*within).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = binned.groupBy(*within, "_bin").count()
-    offsets = sizes.select(*within, "_bin", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    own = F.rank().over(Window.partitionBy(*within, "_bin").orderBy(*order))
-    ranked = binned.withColumn("_own", own).join(offsets, [*within, "_bin"])
-    return ranked.withColumn(name, (F.col("_before") + F.col("_own")).cast("int")).select(*df.columns, name)
+    keys = [*within, *scores]
+    above = Window.partitionBy(*within).orderBy(*(F.desc_nulls_last(s) for s in scores)).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("count").over(above), F.lit(0)) + 1
+    ranks = df.groupBy(*keys).count().select(*(F.col(k).alias(f"_{k}") for k in keys), rank.cast("int").alias(name))
+    same = reduce(Column.__and__, (df[k].eqNullSafe(ranks[f"_{k}"]) for k in keys))
+    return df.join(ranks, same).select(*df.columns, name)

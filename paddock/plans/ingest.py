@@ -3,31 +3,38 @@
 ``load_delivery`` is the one loader behind all eight feeds: read the
 delivery with the declared schema, rename, de-duplicate within the delivery,
 stamp ``data_source``, ``file_date`` and ``ingestion_date``, then either
-replace the dimension table or upsert the fact table by key, touching only the
-partitions of the delivery's races. A date with no delivery changes nothing,
-and loading any delivery again changes no business column: a stored row or
-snapshot never gives way to an older one.
+replace the dimension table or append to the fact table, whose readers get the
+latest row of every key (see ``paddock.operators.keyed``). A date with no delivery
+changes nothing, and loading any delivery again changes no business column: a
+stored row or snapshot never gives way to an older one.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
+import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, CancelledError, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.keys import duplicate_keys
-from paddock.operators.tables import read_table, restrict_to, upsert_partitioned, write_table
+from paddock.operators.keyed import KeyedTable
+from paddock.operators.tables import read_table, write_table
 from paddock.plans.feeds import BUCKET, FEED_SPECS, STAMPS, table_columns
 from paddock.sources.landing import FEEDS, RawLanding
 from paddock.workspace import Workspace
 
 log = logging.getLogger(__name__)
+
+#: A table with so many batches is compacted before it takes another.
+MOST_BATCHES = 16
 T = TypeVar("T")
 
 
@@ -60,6 +67,10 @@ def table_path(ws: Workspace, feed: str) -> str:
     return f"{ws.processed}/{feed}"
 
 
+def fact_table(spark: SparkSession, ws: Workspace, feed: str) -> KeyedTable:
+    return KeyedTable(spark, table_path(ws, feed), FEED_SPECS[feed].key, ws.owned)
+
+
 def load_delivery(
     spark: SparkSession,
     landing,
@@ -80,30 +91,31 @@ def load_delivery(
     df = prepare(feed, raw, data_source, clock)
     path = table_path(ws, feed)
     if spec.is_fact:
-        upsert_partitioned(spark, path, df, spec.key, BUCKET, spec.key_fixes_partition, version="file_date")
+        table = fact_table(spark, ws, feed)
+        if len(table.batches()) >= MOST_BATCHES:
+            table.compact(["race_id"])
+        table.append(file_date, df.drop(BUCKET))
     elif (stored := read_table(spark, path)) is None or stored.filter(F.col("file_date") > F.lit(file_date)).isEmpty():
         write_table(df, path, [spec.partition_by] if spec.partition_by else [])
     dupes = None
     if audit and feed == "results":
-        # A race and driver pair lives in its race's bucket, so a new
-        # duplicate can only appear in the buckets this delivery touched.
-        stored = read_processed(spark, ws, "results", with_bucket=True)
-        touched = restrict_to(stored, BUCKET, df.select(BUCKET))
-        dupes = duplicate_keys(touched, ["race_id", "driver_id"]).count()
+        # A new duplicate can only be a car that this delivery holds.
+        cars = ["race_id", "driver_id"]
+        delivered = table.current().join(table.batch(file_date).select(*cars), cars, "left_semi")
+        dupes = duplicate_keys(delivered, cars).count()
         if dupes:
             log.warning("results after %s hold %d race/driver pairs twice", file_date, dupes)
     return LoadResult(feed, file_date, True, rows_read, dupes)
 
 
 def read_processed(spark: SparkSession, ws: Workspace, feed: str, with_bucket: bool = False) -> DataFrame | None:
-    """A processed table as stored, without the partition helper column."""
-    df = read_table(spark, table_path(ws, feed))
+    """A processed table, with the race bucket of facts if asked for."""
+    spec = FEED_SPECS[feed]
+    df = fact_table(spark, ws, feed).current() if spec.is_fact else read_table(spark, table_path(ws, feed))
     if df is None:
         return None
-    cols = table_columns(feed)
-    if with_bucket and BUCKET in df.columns:
-        cols = cols + [BUCKET]
-    return df.select(*cols)
+    df = df.select(*table_columns(feed))
+    return df.withColumn(BUCKET, spec.bucket()) if with_bucket and spec.is_fact else df
 
 
 def load_feed_history(
@@ -131,23 +143,48 @@ def ingest_all(
 ) -> list[LoadResult]:
     """Load all eight feeds (or ``feeds``) of one delivery date in one session.
 
-    The feeds' tables do not depend on each other and load side by side. If
-    one fails, the others finish and the error is raised.
+    The feeds' tables do not depend on each other and load side by side. The
+    first that fails stops the others.
     """
     landing.dates()  # looked up once, before the loads share it
     return run_together(
-        [partial(load_delivery, spark, landing, ws, feed, file_date, data_source, count_read=count) for feed in feeds]
+        spark, [partial(load_delivery, spark, landing, ws, feed, file_date, data_source, count_read=count) for feed in feeds]
     )
 
 
-def run_together(steps: Sequence[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent steps, each with Spark jobs of its own, at the same time.
 
     Small deliveries leave most of a cluster idle, and a step's fixed costs
-    then overlap with the others'.
+    then overlap with the others'. When one fails, the jobs of the others are
+    cancelled, steps that have not begun are dropped, and its error is raised.
     """
+    context, group = spark.sparkContext, f"together-{uuid.uuid4().hex}"
+    stopped = threading.Event()
+
+    @inheritable_thread_target(spark)
+    def grouped(step: Callable[[], T]) -> T:
+        if stopped.is_set():
+            raise CancelledError
+        context.setJobGroup(group, "independent steps")
+        return step()
+
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        return [step.result() for step in [pool.submit(s) for s in steps]]
+        running = [pool.submit(grouped, s) for s in steps]
+        _, left = wait(running, return_when=FIRST_EXCEPTION)
+        if left:
+            stopped.set()
+            while left:  # a step may start another job after one was cancelled
+                context.cancelJobGroup(group)
+                _, left = wait(left, timeout=0.5)
+    errors = [e for e in (r.exception() for r in running) if e is not None]
+    if errors:
+        raise next((e for e in errors if not _cancelled(e)), errors[0])
+    return [r.result() for r in running]
+
+
+def _cancelled(error: BaseException) -> bool:
+    return isinstance(error, CancelledError) or "cancel" in str(error).lower()
 
 
 def load_folders(spark: SparkSession, root: str, ws: Workspace) -> dict[str, DataFrame]:

@@ -8,10 +8,13 @@ question from every delivery at once, in one pass, and must agree with them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_score, win_flag
+from paddock.operators.as_of import as_of_join
 from paddock.operators.joins import affected_slice
 from paddock.operators.keys import latest_per_key, rank_rows
 from paddock.plans.feeds import FEED_SPECS, _one_result_per_car
@@ -86,15 +89,17 @@ def race_results(
     drivers: DataFrame,
     constructors: DataFrame,
     clock: Column | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """One wide row per processed result with season, race, circuit, driver and team.
 
     Inner joins: rows without a race, circuit, driver or constructor drop
     out. The dimension sides are small and Spark broadcasts them when their
     measured size is under the broadcast threshold; otherwise it shuffles.
+    ``extra`` columns of the results are kept.
     """
     r = results.select(
-        "race_id", "driver_id", "constructor_id", "grid", "fastest_lap", "time", "points", "position", "file_date"
+        "race_id", "driver_id", "constructor_id", "grid", "fastest_lap", "time", "points", "position", "file_date", *extra
     )
     ra = races.select(
         "race_id",
@@ -135,6 +140,7 @@ def race_results(
         "position",
         "file_date",
         (clock if clock is not None else F.current_timestamp()).alias("created_date"),
+        *extra,
     )
 
 
@@ -160,28 +166,63 @@ def season_slice(race_results_df: DataFrame, file_date: str) -> DataFrame:
     return affected_slice(race_results_df, "race_year", batch)
 
 
+def results_as_raced(results: DataFrame, races: DataFrame, snapshots: dict[str, DataFrame]) -> DataFrame:
+    """Every result of a known race with its driver, team and circuit as on record on race day.
+
+    ``snapshots`` has all delivered rows of drivers, constructors and circuits, in
+    processed column names. Later renames change nothing; an id that was first
+    delivered after the race has its first row, an unknown one NULLs.
+    """
+    details = {
+        "drivers": {"name": "driver_name", "number": "driver_number", "code": "driver_code", "nationality": "driver_nationality"},
+        "constructors": {"name": "team"},
+        "circuits": {"name": "circuit_name"},
+    }
+    raced = results.select("result_id", "race_id", "driver_id", "constructor_id").join(
+        races.select("race_id", F.col("date").alias("race_date"), "circuit_id"), "race_id"
+    )
+    for feed, names in details.items():
+        key = FEED_SPECS[feed].key[0]
+        rows = snapshots[feed].dropDuplicates([key, "file_date"]).select(key, "file_date", *(F.col(c).alias(n) for c, n in names.items()))
+        raced = as_of_join(raced, rows, [key], F.date_format("race_date", "yyyy-MM-dd"), "file_date")
+    return raced.select("result_id", "race_id", "driver_id", "race_date", *(n for names in details.values() for n in names.values()))
+
+
 # ---------------------------------------------------------------- standings
 
 
-def _standings(rr: DataFrame, entity: list[str]) -> DataFrame:
-    agg = rr.groupBy("race_year", *entity).agg(
-        F.sum(F.col("points").cast("double")).alias("total_points"),
-        F.count_if(win_flag(F.col("position"))).alias("wins"),
+DRIVER = ["driver_name", "driver_nationality"]
+TEAM = ["team"]
+
+
+def season_totals(rr: DataFrame, entity: list[str], weight: Column | None = None) -> DataFrame:
+    """Per season and ``entity``: points, wins and number of results.
+
+    ``weight`` is 1 for results that count and -1 for those that count no more.
+    """
+    w = F.lit(1) if weight is None else weight
+    return rr.groupBy("race_year", *entity).agg(
+        F.sum(F.col("points").cast("double") * w).alias("total_points"),
+        F.sum(F.when(win_flag(F.col("position")), w).otherwise(0)).cast("bigint").alias("wins"),
+        F.sum(w).cast("bigint").alias("results"),
     )
-    order = [F.desc_nulls_last("total_points"), F.desc_nulls_last("wins")]
-    return rank_rows(agg, "rank", ["race_year"], order, -F.floor(F.coalesce("total_points", F.lit(-1.0))))
+
+
+def rank_season(totals: DataFrame) -> DataFrame:
+    """Ranks within seasons by points, then wins."""
+    return rank_rows(totals, "rank", ["race_year"], ["total_points", "wins"])
 
 
 def driver_standings(rr: DataFrame) -> DataFrame:
     """Per season, driver name and nationality: points, wins and rank (points, then wins)."""
-    return _standings(rr, ["driver_name", "driver_nationality"]).select(
+    return rank_season(season_totals(rr, DRIVER)).select(
         "race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"
     )
 
 
 def constructor_standings(rr: DataFrame) -> DataFrame:
     """Per season and team: points, wins and rank; each car counts."""
-    return _standings(rr, ["team"]).select("race_year", "team", "total_points", "wins", "rank")
+    return rank_season(season_totals(rr, TEAM)).select("race_year", "team", "total_points", "wins", "rank")
 
 
 # ---------------------------------------------------------------- scored results

@@ -181,8 +181,7 @@ def standings_after_round(race_results: DataFrame, races_raw: DataFrame) -> Data
     filled = scored.unionByName(blank).groupBy(*who, "round").agg(F.sum("points").alias("points"), F.sum("won").alias("won"))
     so_far = Window.partitionBy(*who).orderBy("round")
     totals = filled.select("race_year", "round", "driver_name", "driver_nationality", F.sum("points").over(so_far).alias("total_points"), F.sum("won").over(so_far).alias("wins"))
-    order = [F.desc_nulls_last("total_points"), F.desc("wins")]
-    return rank_rows(totals, "rank", ["race_year", "round"], order, -F.floor(F.coalesce("total_points", F.lit(-1.0))))
+    return rank_rows(totals, "rank", ["race_year", "round"], ["total_points", "wins"])
 
 
 def orphan_references(feeds: dict[str, DataFrame]) -> DataFrame:

@@ -47,7 +47,7 @@ def driver_team_counts(crr: DataFrame) -> DataFrame:
 
 def _ranked(crr: DataFrame, entity: str, min_races: int, rank_name: str) -> DataFrame:
     m = _measures(crr, [entity]).filter(F.col("total_races") >= min_races)
-    return rank_rows(m, rank_name, [], [F.desc("avg_points")], -F.floor(F.col("avg_points") * 1000))
+    return rank_rows(m, rank_name, [], ["avg_points"])
 
 
 def ranked_drivers(crr: DataFrame, min_races: int = 50) -> DataFrame:

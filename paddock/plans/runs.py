@@ -1,13 +1,15 @@
 """Delivery runs: load one delivery end to end, replay history, rebuild layers.
 
 ``process_batch`` loads the eight feeds of one delivery, then brings the
-presentation tables up to date:
-
-* ``race_results`` (partitioned by ``race_year``) and both standings tables
-  are recomputed only for the seasons the delivery can change: seasons of
-  its results, plus seasons holding rows whose race, circuit, driver or team
-  changed in the new snapshot. The changed keys are found with semi joins, so
-  a run never rescans seasons nobody touched.
+presentation tables up to date with work that follows what changed:
+
+* ``race_results``: the rows of delivered results, and of results whose race,
+  circuit, driver or team has changed in the new snapshot, are computed anew. Those
+  that differ from the stored rows are appended; see ``paddock.operators.keyed``.
+* Both standings tables: the points and wins of each changed result are taken
+  off where the old row counted and added where the new one does, so a result that
+  moves to another season or name leaves its old one. Only seasons with such a
+  change are ranked and written again.
 * ``calculated_race_results`` merges the delivery's top-ten finishes by
   (race, driver): matched rows update position, points, score and the update
   stamp; new keys are inserted with a create stamp; keys of the delivery
@@ -20,13 +22,14 @@ the next reads it, so the lineage never spans more than one delivery.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.keyed import KeyedTable
 from paddock.operators.merge import check_unambiguous, upsert_columns
 from paddock.operators.tables import (
     partition_values,
@@ -35,8 +38,8 @@ from paddock.operators.tables import (
     write_table,
 )
 from paddock.plans import marts
-from paddock.plans.feeds import BUCKET, FEED_SPECS
-from paddock.plans.ingest import LoadResult, ingest_all, read_processed, run_together
+from paddock.plans.feeds import FEED_SPECS, table_columns
+from paddock.plans.ingest import MOST_BATCHES, LoadResult, fact_table, ingest_all, read_processed, run_together, table_path
 from paddock.sources.files import remove_tree
 from paddock.sources.landing import FEEDS
 from paddock.workspace import Workspace
@@ -62,14 +65,30 @@ class BatchReport:
     seasons: list[int] = field(default_factory=list)
 
 
+#: Presentation tables whose changes are appended, with their keys.
+_KEYED = {"race_results": ("result_id",), "calculated_race_results": ("race_id", "driver_id")}
+
+
 def presentation_path(ws: Workspace, table: str) -> str:
     return f"{ws.presentation}/{table}"
 
 
+def presentation_table(spark: SparkSession, ws: Workspace, table: str) -> KeyedTable:
+    return KeyedTable(spark, presentation_path(ws, table), _KEYED[table], ws.owned)
+
+
+_COLUMNS = {
+    "race_results": marts.RACE_RESULTS_COLUMNS,
+    "driver_standings": ["race_year", *marts.DRIVER, "total_points", "wins", "rank"],
+    "constructor_standings": ["race_year", *marts.TEAM, "total_points", "wins", "rank"],
+    "calculated_race_results": marts.SCORED_COLUMNS,
+}
+
+
 def read_presentation(spark: SparkSession, ws: Workspace, table: str) -> DataFrame | None:
-    """A presentation table as stored, without the partition helper column."""
-    df = read_table(spark, presentation_path(ws, table))
-    return None if df is None else df.drop(BUCKET)
+    """A presentation table without what is stored only to keep it current."""
+    df = presentation_table(spark, ws, table).current() if table in _KEYED else read_table(spark, presentation_path(ws, table))
+    return None if df is None else df.select(*_COLUMNS[table])
 
 
 def table_rows(spark: SparkSession, ws: Workspace, table: str) -> int:
@@ -91,89 +110,84 @@ def _changed_keys(prev: DataFrame, cur: DataFrame, key: str, cols: Sequence[str]
     return j.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(key)
 
 
-def affected_seasons(
-    spark: SparkSession, landing, ws: Workspace, file_date: str, previous: str | None, as_of: str | None = None
-) -> list[int]:
-    """Seasons whose race_results rows can differ after loading ``file_date``.
-
-    Snapshots count up to ``as_of``, by default ``file_date``. Bounded by the
-    number of seasons, so the list is collected.
-    """
-    results = read_processed(spark, ws, "results")
-    cur = {f: marts.current_rows(f, landing.upto(f, as_of or file_date)) for f in _WATCHED}
-    races_now = cur["races"].select("race_id", "race_year", "circuit_id")
-    if previous is None:
-        return sorted(r[0] for r in races_now.select("race_year").distinct().collect() if r[0] is not None)
-    old = {f: marts.current_rows(f, landing.upto(f, previous)) for f in _WATCHED}
-    changed = {f: _changed_keys(old[f], cur[f], FEED_SPECS[f].key[0], cols) for f, cols in _WATCHED.items()}
-
-    race_ids = results.filter(F.col("file_date") == F.lit(file_date)).select("race_id")
-    race_ids = race_ids.unionByName(changed["races"])
-    race_ids = race_ids.unionByName(races_now.join(changed["circuits"], "circuit_id", "left_semi").select("race_id"))
-    race_ids = race_ids.unionByName(results.join(changed["drivers"], "driver_id", "left_semi").select("race_id"))
-    race_ids = race_ids.unionByName(
-        results.join(changed["constructors"], "constructor_id", "left_semi").select("race_id")
-    )
-    race_ids = race_ids.distinct()
-    years_now = races_now.join(race_ids, "race_id", "left_semi").select("race_year")
-    years_old = (
-        old["races"].join(changed["races"], "race_id", "left_semi").select("race_year")
-    )
-    years = years_now.unionByName(years_old).distinct().collect()
-    return sorted(r[0] for r in years if r[0] is not None)
-
-
-# ---------------------------------------------------------------- transforms
-
-
-def update_race_results(spark: SparkSession, landing, ws: Workspace, file_date: str, seasons: list[int], clock: Column) -> None:
-    """Recompute race_results for ``seasons`` and replace those partitions."""
-    if not seasons:
-        return
-    results = read_processed(spark, ws, "results")
-    races = marts.current_rows("races", landing.upto("races", file_date))
-    races = races.filter(F.col("race_year").isin(seasons))
-    rr = marts.race_results(
-        results,
-        races,
-        marts.current_rows("circuits", landing.upto("circuits", file_date)),
-        marts.current_rows("drivers", landing.upto("drivers", file_date)),
-        marts.current_rows("constructors", landing.upto("constructors", file_date)),
-        clock,
-    )
-    path = presentation_path(ws, "race_results")
-    if read_table(spark, path) is None:
-        write_table(rr, path, ["race_year"])
-    else:
-        replace_partitions(rr, path, ["race_year"], cluster=True, touched=seasons)
+def _touched_results(results: DataFrame, delivered: DataFrame, old: dict, new: dict) -> DataFrame:
+    """Current results that were delivered, or of which a dimension row changed, in one pass over them."""
+    changed = {f: _changed_keys(old[f], new[f], FEED_SPECS[f].key[0], cols) for f, cols in _WATCHED.items()}
+    races = new["races"].join(changed["circuits"], "circuit_id", "left_semi").select("race_id").union(changed["races"])
+    marks = {"result_id": delivered, "race_id": races, "driver_id": changed["drivers"], "constructor_id": changed["constructors"]}
+    for key, keys in marks.items():
+        results = results.join(keys.select(key).distinct().withColumn(f"_{key}", F.lit(True)), key, "left")
+    return results.where(F.coalesce(*(F.col(f"_{key}") for key in marks), F.lit(False))).drop(*(f"_{key}" for key in marks))
 
 
-def update_standings(spark: SparkSession, ws: Workspace, seasons: list[int]) -> None:
-    """Recompute both standings tables for whole seasons and replace them."""
-    if not seasons:
-        return
-    rr = read_presentation(spark, ws, "race_results").filter(F.col("race_year").isin(seasons))
-    present = partition_values(rr, "race_year")
+def update_race_results(
+    spark: SparkSession, landing, ws: Workspace, file_date: str, previous: str | None, clock: Column, as_of: str | None = None
+) -> DataFrame:
+    """Store the rows of race_results that a delivery changes, and return them.
 
-    def update(name: str, standings: Callable[[DataFrame], DataFrame]) -> None:
-        path = presentation_path(ws, name)
-        if read_table(spark, path) is None:
-            write_table(standings(rr), path, ["race_year"])
+    The result has ``before`` and ``after``, each NULL where there is no such row.
+    Snapshots count up to ``as_of``, by default ``file_date``.
+    """
+    results, stored = fact_table(spark, ws, "results"), presentation_table(spark, ws, "race_results")
+    dims = {f: marts.current_rows(f, landing.upto(f, as_of or file_date)) for f in _WATCHED}
+    touched, before = results.current(), stored.current()
+    if before is not None and previous is not None:
+        old = {f: marts.current_rows(f, landing.upto(f, previous)) for f in _WATCHED}
+        touched = _touched_results(touched, results.batch(file_date), old, dims)
+    after = marts.race_results(touched, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], clock, ["result_id"])
+    rows = after.select("result_id", F.struct(*after.columns).alias("after"))
+    if before is None:
+        changes = rows.withColumn("before", F.lit(None).cast(rows.schema["after"].dataType))
+    else:
+        before = before.join(touched.select("result_id"), "result_id", "left_semi")
+        before = before.select("result_id", F.struct(*after.columns).alias("before"))
+        values = [c for c in after.columns if c != "created_date"]
+        same = F.struct(*(F.col(f"before.{c}") for c in values)).eqNullSafe(F.struct(*(F.col(f"after.{c}") for c in values)))
+        changes = rows.join(before, "result_id", "full_outer").where(F.col("before").isNull() | F.col("after").isNull() | ~same)
+    path = ws.staging("race_results")
+    changes.write.parquet(path)
+    changes = spark.read.parquet(path)
+    gone = changes.where("after IS NULL").select("before.*")
+    _append(stored, changes.where("after IS NOT NULL").select("after.*"), gone)
+    return changes
+
+
+def _append(table: KeyedTable, rows: DataFrame, removed: DataFrame | None = None) -> None:
+    if len(table.batches()) >= MOST_BATCHES:
+        table.compact()
+    table.append(table.next_label(), rows, removed)
+
+
+def update_standings(spark: SparkSession, ws: Workspace, changes: DataFrame) -> list[int]:
+    """Carry changed race results over into both standings tables; the seasons that they touch."""
+    sides = [changes.where(f"{side} IS NOT NULL").select(f"{side}.*", F.lit(w).alias("weight")) for side, w in (("before", -1), ("after", 1))]
+    counted = sides[0].unionByName(sides[1])
+    seasons = sorted(partition_values(counted, "race_year"))
+
+    def update(name: str, entity: list[str]) -> None:
+        path, keys = presentation_path(ws, name), ["race_year", *entity]
+        totals = marts.season_totals(counted, entity, F.col("weight"))
+        stored = read_table(spark, path)
+        if stored is not None:
+            sums = [F.sum(c).alias(c) for c in ("total_points", "wins", "results")]
+            totals = stored.where(F.col("race_year").isin(seasons)).select(*totals.columns).unionByName(totals).groupBy(*keys).agg(*sums)
+        standings = marts.rank_season(totals.where("results > 0"))
+        if stored is None:
+            write_table(standings, path, ["race_year"])
         else:
-            replace_partitions(standings(rr), path, ["race_year"], cluster=True, touched=seasons, present=present)
+            replace_partitions(standings, path, ["race_year"], cluster=True, touched=seasons)
 
-    run_together(
-        [partial(update, "driver_standings", marts.driver_standings), partial(update, "constructor_standings", marts.constructor_standings)]
-    )
+    if seasons:
+        run_together(spark, [partial(update, "driver_standings", marts.DRIVER), partial(update, "constructor_standings", marts.TEAM)])
+    return seasons
 
 
 def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Column) -> None:
     """Merge one delivery into calculated_race_results (see module notes)."""
-    path = presentation_path(ws, "calculated_race_results")
-    target = read_table(spark, path)
-    created = target is None
-    bucket = FEED_SPECS["results"].bucket().alias(BUCKET)
-    delivery = read_processed(spark, ws, "results").filter(F.col("file_date") == F.lit(file_date))
+    table = presentation_table(spark, ws, "calculated_race_results")
+    target = table.current()
+    results = fact_table(spark, ws, "results")
+    delivery = results.current().where(F.col("file_date") == F.lit(file_date))
     src = marts.scored_rows(
         delivery,
         read_processed(spark, ws, "races"),
@@ -181,44 +195,23 @@ def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Colu
         read_processed(spark, ws, "constructors"),
     )
     keys = ["race_id", "driver_id"]
-    if created:
-        # Nothing to match yet: every qualifying row is an insert.
-        first = src.select(
-            *[c for c in marts.SCORED_COLUMNS if c not in ("created_date", "updated_date")],
-            clock.alias("created_date"),
-            F.lit(None).cast("timestamp").alias("updated_date"),
-        )
-        typed = spark.createDataFrame([], marts.SCORED_DDL).schema.fields
-        write_table(first.select(*[F.col(f.name).cast(f.dataType) for f in typed], bucket), path, [BUCKET])
-        return
-    touched = partition_values(delivery.select(bucket), BUCKET)
-    target = target.filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    if target is None:
+        target = spark.createDataFrame([], marts.SCORED_DDL)
+    target = target.join(delivery.select(*keys), keys, "left_semi").select(*marts.SCORED_COLUMNS)
     check_unambiguous(target, src, keys)
+    inserted = [c for c in marts.SCORED_COLUMNS if c not in ("created_date", "updated_date")]
+    updated = ("position", "points", "calculated_points")
     merged = upsert_columns(
         target,
         src,
         keys,
-        update={
-            "position": F.col("s.position"),
-            "points": F.col("s.points"),
-            "calculated_points": F.col("s.calculated_points"),
-            "updated_date": clock,
-        },
-        insert={
-            "race_year": F.col("s.race_year"),
-            "team_name": F.col("s.team_name"),
-            "driver_id": F.col("s.driver_id"),
-            "driver_name": F.col("s.driver_name"),
-            "race_id": F.col("s.race_id"),
-            "position": F.col("s.position"),
-            "points": F.col("s.points"),
-            "calculated_points": F.col("s.calculated_points"),
-            "created_date": clock,
-        },
+        update={c: F.col(f"s.{c}") for c in updated} | {"updated_date": clock},
+        insert={c: F.col(f"s.{c}") for c in inserted} | {"created_date": clock},
     )
-    gone = delivery.select(*keys).join(src.select(*keys), keys, "left_anti")
-    merged = merged.join(gone, keys, "left_anti").select(*marts.SCORED_COLUMNS)
-    replace_partitions(merged.select("*", bucket), path, [BUCKET], touched=touched)
+    path = ws.staging("scored")
+    merged.join(src.select(*keys).withColumn("_kept", F.lit(True)), keys, "left").write.parquet(path)
+    merged = spark.read.parquet(path)
+    _append(table, merged.where("_kept").drop("_kept"), merged.where("_kept IS NULL").drop("_kept"))
 
 
 # ---------------------------------------------------------------- runs
@@ -262,15 +255,13 @@ def process_batch(
     def by_season() -> None:
         latest = max(loaded_before, default=None)
         as_of = max(file_date, latest or file_date)
-        seasons.extend(affected_seasons(spark, landing, ws, file_date, latest, as_of))
-        update_race_results(spark, landing, ws, as_of, seasons, now)
-        if "standings" in stages:
-            update_standings(spark, ws, seasons)
+        changes = update_race_results(spark, landing, ws, file_date, latest, now, as_of)
+        seasons.extend(update_standings(spark, ws, changes) if "standings" in stages else sorted(partition_values(changes.select("after.race_year"), "race_year")))
 
     steps = [by_season] if {"race_results", "standings"} & set(stages) else []
     if "scored" in stages:
         steps.append(partial(merge_scored, spark, ws, file_date, now))
-    run_together(steps)
+    run_together(spark, steps)
     if databases:
         register_layers(spark, ws, *databases)
     return BatchReport(file_date, True, loads, seasons)
@@ -299,18 +290,40 @@ def backfill(
     return sizes
 
 
+def compact_facts(spark: SparkSession, ws: Workspace, feeds: Sequence[str]) -> list[tuple[str, int, int, int, int]]:
+    """Compact fact tables side by side; per table its rows and data files before and after."""
+
+    def compact(feed: str) -> tuple[str, int, int, int, int]:
+        table = fact_table(spark, ws, feed)
+        rows, files = table_rows(spark, ws, feed), table.data_files()
+        table.compact(["race_id"])
+        return feed, rows, table_rows(spark, ws, feed), files, table.data_files()
+
+    return run_together(spark, [partial(compact, feed) for feed in feeds])
+
+
 def register_layers(spark: SparkSession, ws: Workspace, processed_db: str, presentation_db: str) -> None:
     """Create the two databases at the layer folders and name every stored table."""
     for db, loc in ((processed_db, ws.processed), (presentation_db, ws.presentation)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{loc}'")
-    stored = [(processed_db, t, f"{ws.processed}/{t}", FEED_SPECS[t].partition_by is not None) for t in FEEDS]
-    stored += [(presentation_db, t, presentation_path(ws, t), True) for t in PRESENTATION_TABLES]
-    for db, t, path, partitioned in stored:
-        if read_table(spark, path) is None:
-            continue
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{t} USING parquet LOCATION '{path}'")
-        if partitioned:
-            spark.catalog.recoverPartitions(f"{db}.{t}")
+    layers = ((processed_db, FEEDS), (presentation_db, PRESENTATION_TABLES))
+    for db, names in layers:
+        for name in names:
+            keyed, columns = None, table_columns(name) if name in FEEDS else _COLUMNS[name]
+            if name in _KEYED:
+                keyed, partitioned = presentation_table(spark, ws, name), False
+            elif name in FEEDS and FEED_SPECS[name].is_fact:
+                keyed, partitioned = fact_table(spark, ws, name), False
+            else:
+                path = table_path(ws, name) if name in FEEDS else presentation_path(ws, name)
+                partitioned = name not in FEEDS or FEED_SPECS[name].partition_by is not None
+            if keyed is not None:
+                if keyed.batches():
+                    spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {keyed.select_statement(columns)}")
+            elif read_table(spark, path) is not None:
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} USING parquet LOCATION '{path}'")
+                if partitioned:
+                    spark.catalog.recoverPartitions(f"{db}.{name}")
 
 
 def rebuild_layers(
