@@ -4,8 +4,10 @@ Texts are compared as sequences of words, without case of A-Z, punctuation or
 separators. A fixed mask selects some words of a short window and ignores the
 others; its hash is equal in document and benchmark even if the ignored words
 were replaced. The masks together hit every window of ``WINDOW`` words with up
-to two replaced words. Document seeds are joined with benchmark seeds, and the
-words around each hit are then compared one by one.
+to two replaced words. An item shorter than that has a seed for every run of so
+many words as must be left whole somewhere, and documents are searched for such
+runs only if the benchmark has such items. Document seeds are joined with benchmark
+seeds, and the words around each hit are then compared one by one.
 
 A corpus has many more seeds than a benchmark, so a bit filter of fixed size,
 filled with the benchmark's seeds, drops most others before the join. It never
@@ -14,7 +16,7 @@ drops a seed that the benchmark has.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,27 @@ from paddock.llm.words import Words, chunks, mix, words_of
 MASKS = ((0, 2, 3, 4, 5, 6, 8), (0, 1, 2, 4, 7, 8, 9), (0, 3, 4, 5, 7, 8, 9))
 WINDOW = 13
 MIN_SHARE = 0.8
+_MOST_RUN = 4
+
+
+def _whole_run(length: int) -> int:
+    """How many consecutive words stay whole in an item of ``length`` words that still counts; 0 for a full window."""
+    if length >= WINDOW:
+        return 0
+    replaced = int(length - MIN_SHARE * length + 1e-9)
+    return length // (replaced + 1)
+
+
+#: The numbers of all masks: those for full windows, then runs of 1 word, 2 words and so on.
+_ALL_MASKS = dict(enumerate([*MASKS, *(tuple(range(n)) for n in range(1, _MOST_RUN + 1))]))
+
+
+def _masks_for(length: int) -> list[int]:
+    """Numbers of the masks that find an item of ``length`` words."""
+    run = _whole_run(length)
+    return [len(MASKS) + run - 1] if run else list(range(len(MASKS)))
+
+
 #: The filter takes 2**FILTER_BITS bits, here 1 MB, whatever the size of the benchmark.
 FILTER_BITS = 23
 
@@ -45,9 +68,10 @@ def _plain_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes[real], words.owner()[real]
 
 
-def _seeds(words: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _seeds(words: np.ndarray, owner: np.ndarray, masks: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, where its windows begin and their hashes."""
-    for number, mask in enumerate(MASKS):
+    for number in masks:
+        mask = _ALL_MASKS[number]
         n = max(0, len(words) - mask[-1])
         keys = np.full(n, number, np.uint64)
         for k, p in enumerate(mask):
@@ -68,7 +92,14 @@ def _item_seeds(items: DataFrame) -> DataFrame:
         for batch in chunks(batches, "text"):
             hashes, owner = _plain_words(words_of(batch.column("text")))
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            found = list(_seeds(hashes, owner))
+            masks = [_masks_for(n) for n in range(WINDOW + 1)]
+            lengths = np.minimum(np.diff(first), WINDOW)
+            found = []
+            for number in _ALL_MASKS:
+                suits = np.array([n > 0 and number in own for n, own in enumerate(masks)])
+                for places, seeds in _seeds(hashes, owner, [number]):
+                    mine = suits[lengths[owner[places]]]
+                    found.append((places[mine], seeds[mine]))
             at, keys = np.concatenate([a for a, _ in found]), np.concatenate([k for _, k in found])
             order = np.argsort(at, kind="stable")
             at, keys = at[order], keys[order]
@@ -103,7 +134,7 @@ def _filter_bits(keys: DataFrame) -> np.ndarray:
     return filled.view(np.uint8)
 
 
-def _hits(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+def _hits(docs: DataFrame, bits: np.ndarray, masks: list[int]) -> DataFrame:
     """Stretches of documents around seeds that pass the filter.
 
     ``start`` is the place of the first word of the stretch, ``doc_words`` has
@@ -116,7 +147,7 @@ def _hits(docs: DataFrame, bits: np.ndarray) -> DataFrame:
         for batch in chunks(batches, "text"):
             hashes, owner = _plain_words(words_of(batch.column("text")))
             at, keys = [], []
-            for places, seeds in _seeds(hashes, owner):
+            for places, seeds in _seeds(hashes, owner, masks):
                 one, other = _probes(seeds)
                 passed = np.flatnonzero(table[one])
                 passed = passed[table[other[passed]]]
@@ -133,21 +164,22 @@ def _hits(docs: DataFrame, bits: np.ndarray) -> DataFrame:
             new = np.append(True, begin[1:] > end[:-1]) | np.append(True, owner[at[1:]] != owner[at[:-1]])
             heads = np.flatnonzero(new)
             tails = np.append(heads[1:], len(at))
-            ids = batch.column("doc_id").take(pa.array(owner[at[heads]]))
+            own = pa.array(owner[at[heads]])
             starts = begin[heads]
             stretches = [hashes[a:b].view(np.int64) for a, b in zip(starts, end[tails - 1])]
             cuts = pa.array(np.append(heads, len(at)), pa.int32())
             columns = [
-                ids,
+                batch.column("doc_id").take(own),
+                batch.column("text_key").take(own),
                 pa.array(starts - first[owner[at[heads]]], pa.int64()),
                 pa.array(stretches, pa.list_(pa.int64())),
                 pa.ListArray.from_arrays(cuts, pa.array(keys.view(np.int64))),
                 pa.ListArray.from_arrays(cuts, pa.array(at - np.repeat(starts, tails - heads), pa.int32())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "doc_words", "keys", "places"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "start", "doc_words", "keys", "places"])
 
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "doc_id long, start long, doc_words array<long>, keys array<long>, places array<int>")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    return rows.mapInArrow(run, "doc_id long, text_key long, start long, doc_words array<long>, keys array<long>, places array<int>")
 
 
 def _best_window(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
@@ -166,14 +198,14 @@ def _best_window(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, start, item_id, shift, doc, item in zip(*(batch.column(k) for k in range(6))):
+        for text_key, start, item_id, shift, doc, item in zip(*(batch.column(k) for k in range(6))):
             words = item.values.to_numpy()
             equal, best = _best_window(doc.values.to_numpy(), words, shift.as_py())
             width = min(WINDOW, len(words))
             if equal >= MIN_SHARE * width:
-                rows.append((doc_id.as_py(), item_id.as_py(), start.as_py() + shift.as_py() + best, equal, width))
+                rows.append((text_key.as_py(), item_id.as_py(), start.as_py() + shift.as_py() + best, equal, width))
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "item_id", "word_at", "equal_words", "window_words"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["text_key", "item_id", "word_at", "equal_words", "window_words"])
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -184,33 +216,42 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document in the same order, without gaps. Returns ``doc_id``, ``item_id``,
     ``word_at`` (where the best window begins in the document, in words with a
     letter or digit), ``equal_words`` and ``window_words``. Items with equal
-    texts count as the one with the smallest id. Null texts, and texts shorter
-    than a mask, match nothing; rows without an id are left out. Rows that
-    repeat a document give one row. Other columns are ignored.
+    texts count as the one with the smallest id. Null texts match nothing; rows
+    without an id are left out. Rows that repeat a document give one row, and texts
+    that share an id are searched each. Other columns are ignored.
     """
+    overlaps = _overlaps(docs, benchmark).where("doc_id is not null")
+    best = F.max_by(F.struct("word_at", "equal_words", "window_words"), F.struct("equal_words", -F.col("word_at")))
+    return overlaps.groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", "b.*")
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """All passages of each text: ``text_key`` (its hash), ``doc_id`` of its rows, and what was found."""
     steps = Steps(docs.sparkSession, "benchmark")
     items = steps.keep(_item_seeds(benchmark), "items")
     seeds = items.select("item_id", F.explode(F.arrays_zip("keys", "places")).alias("s")).select("item_id", "s.keys", "s.places")
     seeds = seeds.toDF("item_id", "key", "item_at").distinct()
     bits = _filter_bits(seeds.select("key").distinct())
-    found = steps.keep(_hits(docs, bits), "hits")
-    hits = found.select("doc_id", "start", F.explode(F.arrays_zip("keys", "places")).alias("s")).select("doc_id", "start", "s.keys", "s.places")
-    hits = hits.toDF("doc_id", "start", "key", "doc_at").join(seeds, "key")
-    laid = hits.select("doc_id", "start", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
-    stretches = found.select("doc_id", "start", "doc_words").dropDuplicates(["doc_id", "start"])
-    pairs = laid.join(stretches, ["doc_id", "start"]).join(items.select("item_id", "item_words"), "item_id")
-    checked = pairs.select("doc_id", "start", "item_id", "shift", "doc_words", "item_words").mapInArrow(
-        _verify, "doc_id long, item_id long, word_at long, equal_words long, window_words long"
+    lengths = items.select(F.least(F.size("item_words"), F.lit(WINDOW))).distinct().collect()  # at most WINDOW + 1 rows
+    masks = sorted({m for (n,) in lengths if n for m in _masks_for(n)})
+    found = steps.keep(_hits(docs, bits, masks), "hits")
+    hits = found.select("text_key", "start", F.explode(F.arrays_zip("keys", "places")).alias("s")).select("text_key", "start", "s.keys", "s.places")
+    hits = hits.toDF("text_key", "start", "key", "doc_at").join(seeds, "key")
+    laid = hits.select("text_key", "start", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
+    stretches = found.select("text_key", "start", "doc_words").dropDuplicates(["text_key", "start"])
+    pairs = laid.join(stretches, ["text_key", "start"]).join(items.select("item_id", "item_words"), "item_id")
+    checked = pairs.select("text_key", "start", "item_id", "shift", "doc_words", "item_words").mapInArrow(
+        _verify, "text_key long, item_id long, word_at long, equal_words long, window_words long"
     )
-    best = F.max_by(F.struct("word_at", "equal_words", "window_words"), F.struct("equal_words", -F.col("word_at")))
-    return checked.groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", "b.*")
+    return checked.join(found.select("text_key", "doc_id").distinct(), "text_key")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage.
 
-    Columns stay as they are, and so do rows without an id.
+    Columns stay as they are. Every row is judged by its own text, with or without
+    an id.
     """
     steps = Steps(docs.sparkSession, "decontaminated")
-    leaks = steps.keep(benchmark_overlaps(docs, benchmark).select("doc_id").distinct(), "leaks").withColumnRenamed("doc_id", "leak_id")
-    return docs.join(leaks, docs["doc_id"] == leaks["leak_id"], "left_anti")
+    leaks = steps.keep(_overlaps(docs, benchmark).select("text_key").distinct(), "leaks").withColumnRenamed("text_key", "leak_key")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak_key"], "left_anti")

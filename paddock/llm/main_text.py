@@ -29,11 +29,12 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose text is not shown as text.
-HIDDEN = frozenset("script style template noscript title textarea select svg math iframe object".split())
+HIDDEN = frozenset("script style template noscript title textarea select svg annotation annotation-xml iframe object".split())
 #: What an opening tag closes if it is still open.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 ARTICLE, AROUND, BOTH = range(3)
 _NAME = re.compile(r"[a-z]+")
+_LINK = re.compile(r"(?:\A|[\s\"'/])href\s*=", re.IGNORECASE)
 #: A comment, a declaration, a tag, or text. Every alternative also ends with the page, so nothing is read twice.
 _TOKEN = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -58,7 +59,7 @@ class Tree:
     def __init__(self, html: str) -> None:
         self.parents, self.evidence, self.texts, self.marks = [-1], [["tag=root"]], [None], [None]
         self._open, self._open_tags = [("", 0)], Counter()
-        self._links, self._run, self._linked = 0, [], 0
+        self._links, self._run, self._linked = False, [], 0
         at = 0
         while token := _TOKEN.match(html, at):
             at = token.end()
@@ -102,8 +103,8 @@ class Tree:
         return tag
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            self._links += 1
+        if tag == "a":  # links do not nest, and a mere anchor is none
+            self._links = bool(_LINK.search(attributes))
         elif tag == "br":
             self._run.append(" ")
         elif tag in BLOCKS:
@@ -120,9 +121,10 @@ class Tree:
 
     def _end(self, tag: str) -> None:
         if tag == "a":
-            self._links = max(0, self._links - 1)
+            self._links = False
         elif tag in BLOCKS:
             self._end_run()
+            self._links = False  # one that was never closed ends with its block
             if self._open_tags[tag]:
                 while self._close() != tag:
                     pass

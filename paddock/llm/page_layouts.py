@@ -29,6 +29,10 @@ class _Writer:
     def words(self, low: int, high: int) -> str:
         return " ".join("word" for _ in range(self.random.randint(low, high)))
 
+    def item(self) -> str:
+        text = self.words(1, 15)
+        return f"<a href='#'>{text}</a>" if self.random.random() < 0.3 else text
+
     def paragraphs(self, most: int, low: int = 1, high: int = 90) -> str:
         return "".join(f"<p>{self.words(low, high)}</p>" for _ in range(self.random.randint(1, most)))
 
@@ -52,14 +56,17 @@ class _Writer:
     def article(self) -> str:
         start, end = _open(self.random.choice(ARTICLES), " data-main")
         body = f"<h1>{self.words(1, 12)}</h1>" if self.random.random() < 0.8 else ""
-        for _ in range(self.random.randint(1, 8)):
+        longest = self.random.choice((5, 90, 90, 90))  # some articles are many short lines
+        for _ in range(self.random.randint(1, 8 if longest > 5 else 40)):
             pick = self.random.random()
-            if pick < 0.75:
-                body += f"<p>{self.words(1, 90)}</p>"
-            elif pick < 0.8:
+            if pick < 0.55:
+                body += f"<p>{self.words(1, longest)}</p>"
+            elif pick < 0.6:
+                body += f"<p><a href='#'>{self.words(1, 30)}</a></p>"
+            elif pick < 0.65:
                 body += f"<h2>{self.words(1, 8)}</h2>"
             elif pick < 0.84:
-                body += "<ul>" + "".join(f"<li>{self.words(1, 15)}</li>" for _ in range(3)) + "</ul>"
+                body += "<ul>" + "".join(f"<li>{self.item()}</li>" for _ in range(self.random.randint(1, 6))) + "</ul>"
             elif pick < 0.87:
                 body += f"<blockquote><p>{self.words(5, 40)}</p></blockquote>"
             elif pick < 0.9:

@@ -50,9 +50,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS))
     text = F.coalesce("text", F.lit(""))
     jumps = _jumps(F.col("doc_id"), shards)
-    counts = docs.select(jump_shard(F.col("doc_id"), shards).alias("in_shard"), part.alias("in_part")).groupBy("in_shard", "in_part").count()
-    earlier = Window.partitionBy("in_shard").orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("in_shard", "in_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
+    counts = docs.select(jump_shard(F.col("doc_id"), shards).alias("_in_shard"), part.alias("_in_part")).groupBy("_in_shard", "_in_part").count()
+    earlier = Window.partitionBy("_in_shard").orderBy("_in_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_in_shard", "_in_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_earlier"))
     placed = docs.withColumns(
         {
             "size": F.octet_length(text).cast("long") + 8,
@@ -69,5 +69,5 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
     own = Window.partitionBy("shard", "_part").orderBy("doc_id", "text_crc32", "size")
     numbered = placed.drop("_jumps").withColumn("_own", F.row_number().over(own))
-    joined = numbered.join(offsets, (F.col("shard") == F.col("in_shard")) & (F.col("_part") == F.col("in_part")))
-    return joined.withColumn("slot", F.col("offset") + F.col("_own") - 1).drop("in_shard", "in_part", "offset", "_own", "_part")
+    joined = numbered.join(offsets, (F.col("shard") == F.col("_in_shard")) & (F.col("_part") == F.col("_in_part")))
+    return joined.withColumn("slot", F.col("_earlier") + F.col("_own") - 1).drop("_in_shard", "_in_part", "_earlier", "_own", "_part")

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -121,11 +122,39 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
     assert left.count() == both.count() - 4 and left.columns == both.columns
 
 
-def test_every_pair_of_replaced_words_in_a_window_leaves_a_seed():
-    width = decontamination.WINDOW
-    for a in range(width):
-        for b in range(a, width):
-            assert any({a, b}.isdisjoint(p + at for p in mask) for mask in decontamination.MASKS for at in range(width - mask[-1]))
+def plain_words(text):
+    return [w for w in (re.sub(r"[^0-9A-Za-z\x80-\U0010ffff]", "", w).lower() for w in WORD.findall(text or "")) if w]
+
+
+def holds_passage(doc, item):
+    width = min(13, len(item))
+    windows = [item[k : k + width] for k in range(len(item) - width + 1)] if item else []
+    return any(sum(a == b for a, b in zip(w, doc[k : k + width])) >= 0.8 * width for w in windows for k in range(len(doc) - width + 1))
+
+
+def test_every_passage_is_found_whatever_its_length(spark):
+    random = np.random.default_rng(5)
+    items = [(n, " ".join(f"w{n}x{k}" for k in range(n))) for n in range(1, 18)]
+    rows = []
+    for n, text in items:
+        for changes in range(4):
+            words = text.split()
+            for k in random.permutation(n)[:changes]:
+                words[k] = "other"
+            rows.append((n % 6 if changes else None, prose(n, 20) + " " + " ".join(words) + " " + prose(n + 50, 5)))
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    holders = [(k, item) for k, text in rows for item, own in items if holds_passage(plain_words(text), plain_words(own))]
+    found = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, item) for k, item in holders if k is not None}
+    clean = [text for _, text in rows if not any(holds_passage(plain_words(text), plain_words(own)) for _, own in items)]
+    assert sorted(r.text for r in decontamination.decontaminate(docs, benchmark).collect()) == sorted(clean)
+
+
+def test_every_allowed_set_of_replaced_words_leaves_a_seed():
+    for width in range(1, decontamination.WINDOW + 1):
+        masks = [decontamination._ALL_MASKS[m] for m in decontamination._masks_for(width)]
+        for gone in combinations(range(width), int(width - 0.8 * width + 1e-9)):
+            assert any(set(gone).isdisjoint(p + at for p in mask) for mask in masks for at in range(width - mask[-1]))
 
 
 def plain_targets(sizes):
@@ -221,7 +250,8 @@ def test_pair_interactions_equal_the_sum_over_pairs():
 
 
 def test_shards_are_gapless_and_grow_by_moves_into_the_new_one(spark, docs):
-    many = docs.select("doc_id", "text").union(spark.range(5000).select(F.col("id") + 100, F.lit("x")))
+    clash = [F.lit("x").alias(c) for c in ("offset", "in_shard", "in_part")]
+    many = docs.select("doc_id", "text").union(spark.range(5000).select(F.col("id") + 100, F.lit("x"))).select("*", *clash)
     found = shards.shard_documents(many, 24).collect()
     assert len(found) == many.count()
     slots = defaultdict(list)

@@ -136,3 +136,21 @@ def test_empty_page_tables(spark):
     none = spark.createDataFrame([], PAGES)
     rules = spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string")
     assert main_text.main_texts(none).count() == url_rules.judge_urls(none, rules).count() == warc.archive_pages(none).count() == 0
+
+
+@pytest.mark.parametrize(
+    "part,kept",
+    [
+        ("<p><a name='top'>{p}</p><p>{p}</p>", ["{p}", "{p}"]),
+        ("<p>{p}</p><p><a href='/x'>A whole linked paragraph</a></p>", ["{p}", "A whole linked paragraph"]),
+        ("<p>{p}</p><ul><li>First point of it</li><li>second</li><li>end</li></ul>", ["{p}", "First point of it", "second", "end"]),
+        ("<p>{p} <math><mi>x</mi><mo>=</mo><mn>2</mn></math> so</p>", ["{p} x=2 so"]),
+        ("<p>{p} <a href='/open'>never closed</p><p>{p}</p>", ["{p} never closed", "{p}"]),
+    ],
+)
+def test_article_text_survives_links_lists_and_formulas(part, kept):
+    words = "word " * 39 + "word"
+    around = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>", "<footer>All rights reserved</footer>"
+    page = f"<html><body>{around[0]}<article><h1>Title here</h1>{part.format(p=words)}</article>{around[1]}</body></html>"
+    model = main_text.train(labelled_pages())
+    assert main_text.extract(model, [page]) == ["\n".join(["Title here", *(k.format(p=words) for k in kept)])]
