@@ -85,7 +85,7 @@ def version_changes(history: DataFrame, new_state: DataFrame, keys: Sequence[str
 def record_version(history: DataFrame, new_state: DataFrame, keys: Sequence[str], version: int, ts: Column) -> DataFrame:
     """The history after a new full state; unchanged rows stay open."""
     changes = version_changes(history, new_state, keys, version, ts)
-    return upsert_all(history, changes, [*keys, "from_version"])
+    return upsert_all(history, changes, [*keys, "from_version"]).select(*history.columns)
 
 
 def new_versions_table(spark: SparkSession) -> DataFrame:

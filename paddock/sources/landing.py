@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from paddock import schemas
 from paddock.sources.files import list_dirs, path_exists
@@ -112,13 +113,24 @@ RAW_FORMATS = {
 }
 
 
+#: Stands for empty text while a CSV file is read, which else reads it as NULL.
+_EMPTY = "\x01"
+
+
 def read_raw(spark: SparkSession, feed: str, path: str) -> DataFrame:
-    """Read a feed's raw file(s) at ``path`` with the declared schema."""
+    """Read a feed's raw file(s) at ``path`` with the declared schema.
+
+    In CSV, quoted empty text is empty text and a field without anything is NULL.
+    """
     spec = RAW_FORMATS[feed]
     reader = spark.read.schema(schemas.RAW_SCHEMAS[feed])
     for k, v in spec.options:
         reader = reader.option(k, v)
-    return reader.format(spec.fmt).load(path)
+    if spec.fmt != "csv":
+        return reader.format(spec.fmt).load(path)
+    rows = reader.option("emptyValue", _EMPTY).csv(path)
+    texts = [f.name for f in schemas.RAW_SCHEMAS[feed].fields if isinstance(f.dataType, StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 class RawLanding:
