@@ -146,7 +146,7 @@ def _hits(docs: DataFrame, bits: np.ndarray, masks: list[int]) -> DataFrame:
         table = np.unpackbits(shared.value, bitorder="little").view(bool)
         for batch in chunks(batches, "text"):
             hashes, owner = _plain_words(words_of(batch.column("text")))
-            at, keys = [], []
+            at, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]  # an empty benchmark has no masks
             for places, seeds in _seeds(hashes, owner, masks):
                 one, other = _probes(seeds)
                 passed = np.flatnonzero(table[one])

@@ -5,7 +5,8 @@ number of copies: its whole part is given for certain, and the rest is the
 chance to be in a sample of one more copy. The sample is drawn by ranking
 documents by their random odds divided by their inclusion odds and taking them
 in that order until the source's words are reached. Its size is thus fixed,
-while documents keep unequal chances.
+while documents keep unequal chances. Unless told otherwise, longer texts are due
+more copies: a preference that grows by one with every doubling of the length.
 
 The whole decision comes down to one row per source (a rank to stop at and one
 document that closes the gap), so it is applied to documents of any size by a
@@ -53,7 +54,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     all before a source are at their limit never gives too high a level, and
     gives the right one for one source; so it is the largest of these.
     """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("preferred"))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     cycle = F.array(*(F.lit(float(w)) for w in weights))
     weighed = totals.withColumn("turn", turn).withColumns(
@@ -67,7 +68,32 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
         / (F.sum("weight").over(everywhere) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))),
     )
     target = F.least("limit", F.max("level").over(everywhere) * F.col("weight"))
-    return levels.select("turn", "source", "source_size", target.alias("target"), "preferred")
+    return levels.select("turn", "source", "source_size", target.alias("target"))
+
+
+def _preference(column: str | None) -> Column:
+    """How much a document is preferred: by its length, or as ``column`` says, to two digits.
+
+    There are thus few different values, however many documents.
+    """
+    if column is None:
+        return F.length(F.bin(F.coalesce(F.length("text"), F.lit(0)) + 1)).cast("double")
+    return F.coalesce(F.format_string("%.1e", F.col(column).cast("double")).cast("double"), F.lit(0.0))
+
+
+def copies_per_preference(sized: DataFrame, sources: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """``sources`` with ``level``, the copies due for a preference of 1.
+
+    With ``most`` copies at most, the documents' dues add up to the target. As
+    in ``source_targets``, this is the largest of the levels found by assuming
+    that all documents preferred more are at their limit.
+    """
+    liked = sized.where("preference > 0 and size > 0").groupBy("source", "preference").agg(F.sum("size").alias("size"))
+    order = Window.partitionBy("turn").orderBy(F.desc("preference"))
+    full = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * most
+    open_size = F.sum(F.col("size") * F.col("preference")).over(order.rowsBetween(0, Window.unboundedFollowing))
+    levels = _with_source(liked, sources).select("turn", ((F.col("target") - full) / open_size).alias("level"))
+    return sources.join(levels.groupBy("turn").agg(F.max("level").alias("level")), "turn", "left").fillna(0.0, ["level"])
 
 
 def _odds(chance: Column) -> Column:
@@ -77,7 +103,7 @@ def _odds(chance: Column) -> Column:
 
 def _due(seed: int, most: int) -> dict[str, Column]:
     """Certain copies, rank and bin of a document joined with its source's row."""
-    due = F.when(F.col("preferred") > 0, F.least(F.lit(float(most)), F.col("target") / F.col("preferred") * F.col("preference"))).otherwise(0.0)
+    due = F.least(F.lit(float(most)), F.col("level") * F.col("preference"))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) * F.lit(2.0**-53)
     # The source's own odds change no order within it; they spread ranks evenly over the bins.
@@ -91,12 +117,12 @@ def mixing_plan(
     """The documents' sizes, and per source what ``copies`` needs to know.
 
     ``preference`` names a column of non-negative numbers; within a source,
-    documents are due copies in proportion to it. Without it all are alike.
+    documents are due copies in proportion to it, up to ``most``. Null counts as
+    0, which is never taken. Without it, longer texts are preferred.
     """
     steps = Steps(docs.sparkSession, "mixture")
-    liked = F.coalesce(F.col(preference).cast("double"), F.lit(0.0)) if preference else F.lit(1.0)
-    sized = steps.keep(word_counts(docs.withColumn("preference", liked), ["preference"]), "sizes")
-    sources = steps.keep(source_targets(sized, weights, most), "sources")
+    sized = steps.keep(word_counts(docs.withColumn("preference", _preference(preference)), ["preference"]), "sizes")
+    sources = steps.keep(copies_per_preference(sized, steps.keep(source_targets(sized, weights, most), "targets"), most), "sources")
     dealt = _with_source(sized, sources).withColumns(_due(seed, most))
     bins = steps.keep(
         dealt.groupBy("turn", "bin").agg(
@@ -146,7 +172,7 @@ def mixed_sizes(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` (the source's),
     ``taken`` (words of all copies) and ``copies`` (0 to ``most``). Null and
     empty texts have size 0. A null source is a source of its own. Rows that
-    repeat an id are drawn together. Other columns are ignored.
+    repeat an id and its length are drawn together. Other columns are ignored.
     """
     sized, plan = mixing_plan(docs, weights, most, seed)
     dealt = copies(sized, plan, most, seed)
@@ -157,6 +183,6 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int
     """``docs`` as the mix takes them: each row as often as it has copies."""
     _, plan = mixing_plan(docs, weights, most, seed)
     row = F.struct(*(docs[c] for c in docs.columns))
-    keyed = docs.select("doc_id", "source", F.lit(1.0).alias("preference"), row.alias("row"))
+    keyed = docs.select("doc_id", "source", _preference(None).alias("preference"), row.alias("row"))
     repeated = copies(keyed, plan, most, seed).where("copies > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
     return repeated.select("row.*")

@@ -28,6 +28,8 @@ RANK = 8
 #: At most so many labelled documents are used for fitting, those with the smallest id hashes.
 SAMPLE_LIMIT = 5000
 THRESHOLD = 0.7
+#: Documents are turned into rows of numbers so many at a time.
+MATRIX_ROWS = 512
 _EPOCHS, _STEP_ROWS, _RATE, _DECAY = 30, 128, 0.02, 1e-4
 
 _KINDS = np.zeros((6, 256), bool)
@@ -127,13 +129,14 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] =
     sample = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", MATRIX_ROWS):
             found = [r.tobytes() for r in features(batch, metadata).astype(np.float16)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("good"), pa.array(found)], ["doc_id", "good", "row"])
 
-    # The sample has at most ``limit`` rows.
     chosen = docs.select("doc_id", "text", *metadata).join(F.broadcast(sample), "doc_id")
-    rows = chosen.select(F.col("doc_id").cast("long"), "text", *metadata, "good").mapInArrow(run, "doc_id long, good int, row binary").toArrow().sort_by("doc_id")
+    found = chosen.select(F.col("doc_id").cast("long"), "text", *metadata, "good").mapInArrow(run, "doc_id long, good int, row binary")
+    # Ids can repeat in ``docs``, so the limit holds for the rows too.
+    rows = found.orderBy(F.xxhash64("doc_id"), "doc_id", "row").limit(limit).toArrow().sort_by([("doc_id", "ascending"), ("row", "ascending")])
     width = WORD_ENTRIES + len(_KINDS) + 3 + len(metadata)
     matrix = np.frombuffer(b"".join(rows["row"].to_pylist()), np.float16).reshape(-1, width).astype(np.float32)
     return fit(matrix, rows["good"].to_numpy().astype(np.float32))
@@ -152,7 +155,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] =
     machine = docs.sparkSession.sparkContext.broadcast(fit_on_labels(docs, labels, metadata))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", MATRIX_ROWS):
             scores = machine.value.score(features(batch, metadata)).astype(np.float64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 

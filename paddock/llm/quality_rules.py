@@ -28,8 +28,6 @@ BUCKETS = 1 << 14
 PRIOR_WORDS = 20
 #: Documents whose mean log-ratio is lower are rejected.
 MIN_RATIO = -0.12
-#: At most so many trusted documents are used, those with the smallest id hashes.
-TRUSTED_LIMIT = 20_000
 
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[list(b"#*$%&|<>")] = 1
@@ -46,33 +44,27 @@ def _grams(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([hashes % size, pairs % size + size]).astype(np.int64), np.concatenate([owner, owner[pair]])
 
 
-def trusted_ids(labels: DataFrame, limit: int = TRUSTED_LIMIT) -> np.ndarray:
-    """Ids of documents labelled as good quality, ``limit`` at most."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    rows = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).collect()
-    return np.sort(np.array([r[0] for r in rows], np.int64))
-
-
-def log_ratios(docs: DataFrame, trusted: np.ndarray) -> np.ndarray:
-    """For each counter, the logarithm of its share among trusted documents over that in all."""
-    ids = docs.sparkSession.sparkContext.broadcast(trusted)
+def gram_counts(docs: DataFrame) -> np.ndarray:
+    """How often each counter's words (first row) and word pairs (second row) occur in ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        everywhere, good = np.zeros(2 * BUCKETS, np.int64), np.zeros(2 * BUCKETS, np.int64)
+        total = np.zeros(2 * BUCKETS, np.int64)
         for batch in chunks(batches, "text"):
             words = words_of(batch.column("text"))
-            grams, owner = _grams(words, words.hashes(lower=False))
-            everywhere += np.bincount(grams, minlength=2 * BUCKETS)
-            own = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
-            good += np.bincount(grams[np.isin(own, ids.value)[owner]], minlength=2 * BUCKETS)
-        seen = np.flatnonzero(everywhere)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(everywhere[seen]), pa.array(good[seen])], ["gram", "n", "good"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "gram long, n long, good long")
-    corpus, good = np.zeros((2, 2, BUCKETS))
-    for gram, n, trusted_n in rows.groupBy("gram").agg(F.sum("n"), F.sum("good")).collect():  # at most 2 * BUCKETS rows
-        corpus[gram // BUCKETS, gram % BUCKETS] = n
-        good[gram // BUCKETS, gram % BUCKETS] = trusted_n
+            total += np.bincount(_grams(words, words.hashes(lower=False))[0], minlength=2 * BUCKETS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
+
+    counts = np.zeros(2 * BUCKETS)
+    for gram, n in docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():  # at most 2 * BUCKETS rows
+        counts[gram] = n
+    return counts.reshape(2, BUCKETS)
+
+
+def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """For each counter, the logarithm of its share among trusted documents over that in all."""
+    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id")
+    corpus, good = gram_counts(docs), gram_counts(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
     part = good.sum(axis=1, keepdims=True) / np.maximum(corpus.sum(axis=1, keepdims=True), 1)
     expected = part * (corpus + PRIOR_WORDS)
     return np.log(np.divide(good + part * PRIOR_WORDS, expected, out=np.ones_like(good), where=expected > 0)).ravel()
@@ -123,7 +115,7 @@ def judge(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None)
     Repeated rows are judged each for itself and alike.
     """
     names = [c for c in columns or ["doc_id"] if c not in MEASURES]
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, trusted_ids(labels)))
+    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, labels))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "_text"):

@@ -104,14 +104,16 @@ def words_of(texts: pa.Array) -> Words:
     return Words(data, at, starts, ends, np.searchsorted(starts, at))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of about ``CHUNK_BYTES`` of text, one row at least.
+def chunks(batches: Iterator[pa.RecordBatch], column: str, most_rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about ``CHUNK_BYTES`` of text and ``most_rows``, one row at least.
 
     This bounds the working memory by the longest single text.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         piece = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+        if most_rows:
+            piece += np.arange(len(sizes)) // most_rows
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(sizes)]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:

@@ -197,6 +197,16 @@ def test_preferred_documents_are_taken_more_often(spark):
     assert mean[0.0] == 0 and mean[1.0] < mean[2.0] < mean[3.0]
 
 
+def test_longer_texts_are_taken_more_often_and_targets_are_still_met(spark):
+    rows = [(k, "word " * (10 if k % 2 else 500), "s" if k % 3 else "t") for k in range(3000)]
+    found = mixture.mixed_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in ("s", "t"):
+        own = [r for r in found if rows[r.doc_id][2] == source]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.01)
+        short, long = (np.mean([r.copies for r in own if r.size == n]) for n in (10, 500))
+        assert 0 < short < long
+
+
 def test_mixed_documents_are_whole_rows(docs):
     mixed = mixture.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.exceptAll(docs.unionAll(docs).unionAll(docs)).isEmpty()
@@ -241,6 +251,15 @@ def test_classifier_separates_held_out_documents(spark):
     assert np.mean([r.predicted == (r.doc_id < 1000) for r in own]) > 0.95
 
 
+def test_classifier_sample_is_bounded_when_ids_repeat(spark, monkeypatch):
+    docs = spark.createDataFrame([(k % 40, prose(k, 30)) for k in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, quality int")
+    fitted = []
+    monkeypatch.setattr(quality_model, "fit", lambda rows, good: fitted.append((rows, good)))
+    quality_model.fit_on_labels(docs, labels, limit=20)
+    assert fitted[0][0].shape[0] == 20 == len(fitted[0][1])
+
+
 def test_pair_interactions_equal_the_sum_over_pairs():
     random = np.random.default_rng(0)
     machine = quality_model.FactorisationMachine(np.array([0.3]), random.normal(size=6), random.normal(size=(6, 2)), np.ones(6))
