@@ -56,3 +56,12 @@ def standings_after_round(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     land = landing(spark, folder)
     return racecraft.orphan_references({feed: land.rows(feed) for feed in FEEDS})
+
+
+def race_trace(spark: SparkSession, folder: str) -> DataFrame:
+    return racecraft.race_trace(landing(spark, folder).rows("lap_times"))
+
+
+def lap_result_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    land = landing(spark, folder)
+    return racecraft.lap_result_conflicts(land.rows("results"), land.rows("lap_times"))

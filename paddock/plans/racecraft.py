@@ -196,3 +196,51 @@ def orphan_references(feeds: dict[str, DataFrame]) -> DataFrame:
         orphans = used.join(known, "id", "left_anti").select(F.lit(feed).alias("feed"), F.lit(column).alias("column_name"), "id", "rows", "races", "first_file_date")
         found = orphans if found is None else found.unionByName(orphans)
     return found
+
+
+def race_trace(lap_times_raw: DataFrame) -> DataFrame:
+    """Per lap of a car: elapsed time, place, gaps to the leader and to the car ahead (ms), and places gained.
+
+    They follow from lap times alone, and are null once a lap of the car is missing or untimed.
+    """
+    laps = current_laps(lap_times_raw).select("race_id", "driver_id", "lap", F.when(F.col("lap") >= 1, F.col("milliseconds")).alias("ms"))
+    car = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    so_far = car.rowsBetween(Window.unboundedPreceding, 0)
+    elapsed = F.when(F.count("ms").over(so_far) == F.col("lap"), F.when(F.col("lap") >= 1, F.sum("ms").over(so_far)))
+    field = Window.partitionBy("race_id", "lap").orderBy(F.asc_nulls_last("elapsed_ms"))
+    placed = laps.withColumn("elapsed_ms", elapsed).withColumns(
+        {
+            "place": F.when(F.col("elapsed_ms").isNotNull(), F.rank().over(field)),
+            "gap_to_leader_ms": F.col("elapsed_ms") - F.min("elapsed_ms").over(field),
+            "gap_ahead_ms": F.col("elapsed_ms") - F.max("elapsed_ms").over(field.rangeBetween(Window.unboundedPreceding, -1)),
+        }
+    )
+    return placed.withColumn("places_gained", F.lag("place").over(car) - F.col("place")).drop("ms")
+
+
+def lap_result_conflicts(results_raw: DataFrame, lap_times_raw: DataFrame) -> DataFrame:
+    """Cars whose result contradicts their lap times, one row per ``conflict``, in races that have lap times.
+
+    Times are only compared where the number of laps agrees and every lap is timed.
+    """
+    laps = current_laps(lap_times_raw).groupBy("race_id", "driver_id").agg(
+        F.count("*").alias("n"), F.count("milliseconds").alias("timed"), F.sum("milliseconds").alias("total_ms"), F.min("milliseconds").alias("fastest_ms")
+    )
+    timed_races = laps.select("race_id").distinct()
+    parts = [F.regexp_extract("fastest_lap_time", r"^(\d+):([0-5]\d)\.(\d{3})$", k) for k in (1, 2, 3)]
+    best = F.when(parts[2] != "", parts[0].cast("long") * 60000 + parts[1].cast("long") * 1000 + parts[2].cast("long"))
+    results = one_result_per_car(results_raw).join(timed_races, "race_id", "left_semi")
+    results = results.select("race_id", "driver_id", "result_id", "laps", "milliseconds", best.alias("best_ms"))
+    cars = results.join(laps, ["race_id", "driver_id"], "full").withColumn("n", F.coalesce("n", F.lit(0)))
+    complete = (F.col("laps") == F.col("n")) & (F.col("timed") == F.col("n"))
+
+    def check(name, found, result_value, laps_value):
+        return F.when(found, F.struct(F.lit(name).alias("conflict"), result_value.cast("long").alias("result_value"), F.col(laps_value).cast("long").alias("laps_value")))
+
+    conflicts = F.array(
+        check("no result", F.col("result_id").isNull(), F.lit(None), "n"),
+        check("lap count", F.col("laps") != F.col("n"), F.col("laps"), "n"),
+        check("race time", complete & (F.col("milliseconds") != F.col("total_ms")), F.col("milliseconds"), "total_ms"),
+        check("fastest lap", complete & (F.col("best_ms") != F.col("fastest_ms")), F.col("best_ms"), "fastest_ms"),
+    )
+    return cars.select("race_id", "driver_id", F.inline(F.array_compact(conflicts)))

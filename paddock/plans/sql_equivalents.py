@@ -666,3 +666,71 @@ FROM {feed} WHERE {column} NOT IN (SELECT {column} FROM {dimension}) GROUP BY {c
         ("lap_times", "driverId", "drivers"), ("races", "circuitId", "circuits"),
     ]
 )
+
+_LAPS = """
+WITH laps AS (
+    SELECT raceId AS race_id, driverId AS driver_id, lap, position, milliseconds FROM lap_times
+    QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC) = 1
+)
+"""
+
+LIVE_TIMING_SQL = _LAPS + """
+, marked AS (
+    SELECT *, max(lap) OVER car AS last_lap, min(milliseconds) OVER car AS best_ms
+    FROM laps WINDOW car AS (PARTITION BY race_id, driver_id)
+)
+SELECT race_id, driver_id, count(*) AS laps, last_lap,
+       max(position) FILTER (lap = last_lap) AS position, max(milliseconds) FILTER (lap = last_lap) AS last_ms,
+       best_ms, min(lap) FILTER (milliseconds = best_ms) AS best_lap
+FROM marked GROUP BY race_id, driver_id, last_lap, best_ms
+"""
+
+RACE_TRACE_SQL = _LAPS + """
+, summed AS (
+    SELECT a.race_id, a.driver_id, a.lap,
+           CASE WHEN a.lap >= 1 AND count(b.milliseconds) = a.lap THEN CAST(sum(b.milliseconds) AS BIGINT) END AS elapsed_ms
+    FROM laps a LEFT JOIN laps b ON a.race_id = b.race_id AND a.driver_id = b.driver_id AND b.lap BETWEEN 1 AND a.lap
+    GROUP BY a.race_id, a.driver_id, a.lap
+),
+placed AS (
+    SELECT a.race_id, a.driver_id, a.lap, a.elapsed_ms,
+           CASE WHEN a.elapsed_ms IS NOT NULL THEN 1 + count(*) FILTER (b.elapsed_ms < a.elapsed_ms) END AS place,
+           a.elapsed_ms - min(b.elapsed_ms) AS gap_to_leader_ms,
+           a.elapsed_ms - max(b.elapsed_ms) FILTER (b.elapsed_ms < a.elapsed_ms) AS gap_ahead_ms
+    FROM summed a LEFT JOIN summed b ON a.race_id = b.race_id AND a.lap = b.lap
+    GROUP BY a.race_id, a.driver_id, a.lap, a.elapsed_ms
+)
+SELECT a.*, b.place - a.place AS places_gained
+FROM placed a LEFT JOIN placed b ON a.race_id = b.race_id AND a.driver_id = b.driver_id AND b.lap = a.lap - 1
+"""
+
+LAP_RESULT_CONFLICTS_SQL = _BASE + """
+, laps AS (
+    SELECT raceId AS race_id, driverId AS driver_id, milliseconds FROM lap_times
+    QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC) = 1
+),
+cars AS (
+    SELECT race_id, driver_id, count(*) AS n, bool_and(milliseconds IS NOT NULL) AS timed,
+           sum(milliseconds) AS total_ms, min(milliseconds) AS fastest_ms
+    FROM laps GROUP BY race_id, driver_id
+),
+finishes AS (
+    SELECT raceId AS race_id, driverId AS driver_id, laps, milliseconds,
+           CASE WHEN regexp_full_match(fastestLapTime, '[0-9]+:[0-5][0-9][.][0-9]{3}')
+                THEN CAST(split_part(fastestLapTime, ':', 1) AS BIGINT) * 60000
+                     + CAST(replace(split_part(fastestLapTime, ':', 2), '.', '') AS BIGINT) END AS best_ms
+    FROM proc WHERE raceId IN (SELECT race_id FROM laps)
+    QUALIFY row_number() OVER (PARTITION BY raceId, driverId ORDER BY resultId) = 1
+)
+SELECT race_id, driver_id, 'no result' AS conflict, NULL AS result_value, n AS laps_value
+FROM cars ANTI JOIN finishes USING (race_id, driver_id)
+UNION ALL
+SELECT race_id, driver_id, 'lap count', laps, coalesce(n, 0)
+FROM finishes LEFT JOIN cars USING (race_id, driver_id) WHERE laps <> coalesce(n, 0)
+UNION ALL
+SELECT race_id, driver_id, 'race time', milliseconds, total_ms
+FROM finishes JOIN cars USING (race_id, driver_id) WHERE laps = n AND timed AND milliseconds <> total_ms
+UNION ALL
+SELECT race_id, driver_id, 'fastest lap', best_ms, fastest_ms
+FROM finishes JOIN cars USING (race_id, driver_id) WHERE laps = n AND timed AND best_ms <> fastest_ms
+"""

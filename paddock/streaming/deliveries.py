@@ -90,13 +90,14 @@ def run_stream(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a ``foreachBatch`` stream with a checkpoint.
 
     ``available_now`` processes everything that has landed and then stops,
     the way a scheduled run does; otherwise the stream keeps running.
     """
-    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    w = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

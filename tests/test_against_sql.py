@@ -47,6 +47,8 @@ PURE = [
     (racecraft.teammate_duels, sql.TEAMMATE_DUELS_SQL),
     (racecraft.standings_after_round, sql.STANDINGS_AFTER_ROUND_SQL),
     (racecraft.orphan_references, sql.ORPHAN_REFERENCES_SQL),
+    (racecraft.race_trace, sql.RACE_TRACE_SQL),
+    (racecraft.lap_result_conflicts, sql.LAP_RESULT_CONFLICTS_SQL),
 ]
 
 STORED = [
