@@ -38,14 +38,17 @@ def _age(entry: tuple) -> tuple:
     return date or "", -1 if milliseconds is None else milliseconds, -1 if position is None else position
 
 
+def _whole(value: float | None) -> int | None:
+    """A number as pandas holds it, with NaN for null."""
+    return None if value is None or value != value else int(value)
+
+
 def _update_car(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Take new laps of one car into its state and give its line of the board."""
     laps = {lap: entry for lap, *entry in zip(*state.get)} if state.exists else {}
     for rows in batches:
-        columns = (rows[c].astype(object).where(rows[c].notna(), None) for c in _COLUMNS)
-        for lap, date, milliseconds, position in zip(*columns):
-            new = (date, None if milliseconds is None else int(milliseconds), None if position is None else int(position))
-            lap = None if lap is None else int(lap)
+        for lap, date, milliseconds, position in zip(*(rows[c].tolist() for c in _COLUMNS)):
+            lap, new = _whole(lap), (date, _whole(milliseconds), _whole(position))
             if lap not in laps or _age(new) > _age(laps[lap]):
                 laps[lap] = new
     state.update((list(laps), *(list(c) for c in zip(*laps.values()))))
