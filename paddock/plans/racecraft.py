@@ -190,10 +190,12 @@ def orphan_references(feeds: dict[str, DataFrame]) -> DataFrame:
     for feed, column, dimension in REFERENCES:
         key = {"races": "raceId", "drivers": "driverId", "constructors": "constructorId", "circuits": "circuitId"}[dimension]
         known = feeds[dimension].select(F.col(key).alias("id")).distinct()
-        used = feeds[feed].filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).agg(
-            F.count("*").alias("rows"), F.count_distinct("raceId").alias("races"), F.min("file_date").alias("first_file_date")
+        # Raw rows are only counted, which hashes them; the least of a text would sort them all.
+        used = feeds[feed].filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("id"), F.col("raceId").alias("race"), "file_date").count()
+        orphans = used.join(known, "id", "left_anti").groupBy("id").agg(
+            F.sum("count").alias("rows"), F.count_distinct("race").alias("races"), F.min("file_date").alias("first_file_date")
         )
-        orphans = used.join(known, "id", "left_anti").select(F.lit(feed).alias("feed"), F.lit(column).alias("column_name"), "id", "rows", "races", "first_file_date")
+        orphans = orphans.select(F.lit(feed).alias("feed"), F.lit(column).alias("column_name"), "id", "rows", "races", "first_file_date")
         found = orphans if found is None else found.unionByName(orphans)
     return found
 
