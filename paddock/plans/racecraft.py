@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import win_flag
-from paddock.operators.keys import first_per_key, latest_per_key, rank_rows
+from paddock.operators.keys import first_per_key, latest_per_key
 from paddock.plans.feeds import FEED_SPECS
 from paddock.plans.marts import current_rows, processed_results
 from paddock.plans.pace import current_laps, current_stops
@@ -166,22 +166,30 @@ def teammate_duels(results_raw: DataFrame, qualifying_raw: DataFrame, races_raw:
     )
 
 
+#: About so many rows of standings are ranked in one task.
+_ROWS_PER_TASK = 2_000_000
+
+
 def standings_after_round(race_results: DataFrame, races_raw: DataFrame) -> DataFrame:
     """Per season, round and driver name: points, wins and rank so far.
 
-    Who has appeared in a season keeps a row in each later round.
+    Who has appeared in a season keeps a row in each later round. A season thus has
+    rows for its drivers times its rounds, so they are only made once the totals
+    are known, and are ranked in as many parts as their number asks for.
     """
     who = ["race_year", "driver_name", "driver_nationality"]
     rounds = latest_per_key(races_raw, ["raceId"]).select(F.col("raceId").alias("race_id"), "round")
     rows = race_results.join(rounds, "race_id")
     scored = rows.groupBy(*who, "round").agg(F.sum(F.col("points").cast("double")).alias("points"), F.count_if(win_flag(F.col("position"))).alias("won"))
-    first = scored.groupBy(*who).agg(F.min("round").alias("first_round"))
-    later = first.join(scored.select("race_year", "round").distinct(), "race_year").filter("round >= first_round")
-    blank = later.select(*who, "round", F.lit(None).cast("double").alias("points"), F.lit(0).cast("bigint").alias("won"))
-    filled = scored.unionByName(blank).groupBy(*who, "round").agg(F.sum("points").alias("points"), F.sum("won").alias("won"))
-    so_far = Window.partitionBy(*who).orderBy("round")
-    totals = filled.select("race_year", "round", "driver_name", "driver_nationality", F.sum("points").over(so_far).alias("total_points"), F.sum("won").over(so_far).alias("wins"))
-    return rank_rows(totals, "rank", ["race_year", "round"], ["total_points", "wins"])
+    season = Window.partitionBy(*who).orderBy("round")
+    totals = scored.select(*who, "round", F.sum("points").over(season).alias("total_points"), F.sum("won").over(season).alias("wins"), F.lead("round").over(season).alias("next_round"))
+    held = rows.select(F.col("race_year").alias("year"), F.col("round").alias("held")).distinct()
+    size = rows.groupBy("race_year").agg((F.approx_count_distinct(F.struct(*who)) * F.approx_count_distinct("round")).alias("n")).agg(F.sum("n")).first()[0] or 0
+    lasts = (F.col("race_year") == F.col("year")) & (F.col("held") >= F.col("round")) & (F.col("next_round").isNull() | (F.col("held") < F.col("next_round")))
+    shown = totals.join(F.broadcast(held), lasts, "left").withColumn("round", F.coalesce("held", "round"))
+    shown = shown.select("race_year", "round", "driver_name", "driver_nationality", "total_points", "wins").repartition(1 + size // _ROWS_PER_TASK, "race_year", "round")
+    best_first = Window.partitionBy("race_year", "round").orderBy(F.desc_nulls_last("total_points"), F.desc_nulls_last("wins"))
+    return shown.withColumn("rank", F.rank().over(best_first))
 
 
 def orphan_references(feeds: dict[str, DataFrame]) -> DataFrame:

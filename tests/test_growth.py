@@ -20,3 +20,11 @@ def test_orphan_references_never_sort_raw_rows(spark):
     for step in steps:
         first = found.group() if (found := re.search(r"\w+Aggregate", step)) else first
         assert "Scan" not in step or first == "HashAggregate"
+
+
+def test_standings_after_round_rank_their_rows_as_they_are_made(spark):
+    results = spark.createDataFrame([], "race_id long, race_year int, driver_name string, driver_nationality string, points float, position int")
+    steps = plan(racecraft.standings_after_round(results, spark.createDataFrame([], schemas.with_file_date("races"))))
+    made = next(k for k, step in enumerate(steps) if "Join" in step)
+    assert any("Window" in step for step in steps[:made])
+    assert not any("Aggregate" in step for step in steps[:made])
