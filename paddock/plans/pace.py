@@ -18,9 +18,12 @@ from paddock.plans.marts import current_rows
 
 
 def current_laps(lap_times_raw: DataFrame) -> DataFrame:
-    """Processed lap times: per race, driver and lap the row of the latest delivery."""
+    """Processed lap times: per race, driver and lap the row of the latest delivery.
+
+    The laps of a race lie together, so what groups them by race and more moves none.
+    """
     spec = FEED_SPECS["lap_times"]
-    return latest_per_key(spec.project(lap_times_raw), list(spec.key))
+    return latest_per_key(spec.project(lap_times_raw).repartition("race_id"), list(spec.key))
 
 
 def lap_pace(lap_times_raw: DataFrame, races_raw: DataFrame, drivers_raw: DataFrame) -> DataFrame:

@@ -28,3 +28,18 @@ def test_standings_after_round_rank_their_rows_as_they_are_made(spark):
     made = next(k for k, step in enumerate(steps) if "Join" in step)
     assert any("Window" in step for step in steps[:made])
     assert not any("Aggregate" in step for step in steps[:made])
+
+
+def _moved(df) -> int:
+    """How often rows change tasks on the longest way from an input to the result."""
+    depth, most = [], 0
+    for step in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        at = len(step) - len(step.lstrip(" :+-"))
+        depth = [d for d in depth if d < at] if "Exchange" not in step else [*(d for d in depth if d < at), at]
+        most = max(most, len(depth))
+    return most
+
+
+def test_race_trace_moves_laps_once(spark):
+    laps = spark.createDataFrame([], schemas.with_file_date("lap_times"))
+    assert _moved(racecraft.race_trace(laps)) == 1
