@@ -176,6 +176,11 @@ def _by(keys):
     return lambda df: distinct_rows(df, ["file_date", *keys])
 
 
+def _by_race(keys):
+    """As ``_by``, comparing rows after they were moved to their race: large feeds hold few repeats to leave behind."""
+    return lambda df: distinct_rows(df.repartition("race_id"), ["file_date", *keys])
+
+
 FEED_SPECS: dict[str, Feed] = {
     "circuits": Feed("circuits", "dimension", ("circuit_id",), _circuits, _by(["circuit_id"])),
     "races": Feed(
@@ -199,7 +204,7 @@ FEED_SPECS: dict[str, Feed] = {
         "fact",
         ("race_id", "driver_id", "stop"),
         _pit_stops,
-        _by(["race_id", "driver_id", "stop"]),
+        _by_race(["race_id", "driver_id", "stop"]),
         partition_by=BUCKET,
         bucket_width=10_000,
     ),
@@ -208,7 +213,7 @@ FEED_SPECS: dict[str, Feed] = {
         "fact",
         ("race_id", "driver_id", "lap"),
         _lap_times,
-        _by(["race_id", "driver_id", "lap"]),
+        _by_race(["race_id", "driver_id", "lap"]),
         partition_by=BUCKET,
         bucket_width=1_000,
     ),

@@ -68,7 +68,8 @@ def table_path(ws: Workspace, feed: str) -> str:
 
 
 def fact_table(spark: SparkSession, ws: Workspace, feed: str) -> KeyedTable:
-    return KeyedTable(spark, table_path(ws, feed), FEED_SPECS[feed].key, ws.owned)
+    spec = FEED_SPECS[feed]
+    return KeyedTable(spark, table_path(ws, feed), spec.key, ws.owned, group="race_id" if spec.key_fixes_partition else None)
 
 
 def load_delivery(

@@ -3,6 +3,7 @@
 import re
 
 from paddock import schemas
+from paddock.operators.keyed import KeyedTable
 from paddock.plans import racecraft
 from paddock.sources.landing import FEEDS
 
@@ -43,3 +44,15 @@ def _moved(df) -> int:
 def test_race_trace_moves_laps_once(spark):
     laps = spark.createDataFrame([], schemas.with_file_date("lap_times"))
     assert _moved(racecraft.race_trace(laps)) == 1
+
+
+def test_laps_of_races_without_news_stay_where_they_are(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/laps", ("race_id", "lap"), group="race_id", version="file_date")
+    columns = "race_id long, lap int, ms int, file_date string"
+    table.append("1", spark.createDataFrame([(1, 1, 90, "a"), (2, 1, 91, "c"), (2, 2, 92, "a"), (2, None, 93, "a")], columns))
+    table.append("2", spark.createDataFrame([(2, 1, 80, "b"), (2, 2, 81, "b"), (2, None, 82, "b"), (3, 1, 83, "b")], columns))
+    want = {(1, 1, 90), (2, 1, 91), (2, 2, 81), (2, None, 93), (2, None, 82), (3, 1, 83)}
+    for _ in range(2):
+        rows = table.current()
+        assert {(r.race_id, r.lap, r.ms) for r in rows.collect()} == want and rows.count() == len(want)
+        table.compact()
