@@ -4,8 +4,8 @@
 * the scored top-ten table, merged per micro-batch;
 * season driver standings, recomputed for the seasons a micro-batch touches.
 
-A lap's row depends on its latest delivery alone, so lap times are merged
-straight into their table. A result also depends on the other results of its
+A lap's row depends on its latest delivery alone, so the laps of each micro-batch
+are appended to their table, whose readers get the latest. A result also depends on the other results of its
 delivery, so those handlers rebuild the race buckets a micro-batch touches from
 a raw log (see ``paddock.streaming.deliveries``). Either way the final tables
 equal the batch jobs over the same deliveries whatever the micro-batch
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paddock.operators.keyed import KeyedTable
 from paddock.operators.keys import latest_per_key
-from paddock.operators.tables import partition_values, race_bucket, read_table, replace_partitions, upsert_partitioned, write_table
+from paddock.operators.tables import partition_values, race_bucket, read_table, replace_partitions, write_table
 from paddock.plans import marts
 from paddock.plans.feeds import BUCKET, FEED_SPECS
+from paddock.plans.ingest import MOST_BATCHES
 from paddock.streaming.deliveries import (
     append_to_log,
     delivery_stream,
@@ -47,7 +49,11 @@ def _results_build(rows: DataFrame) -> DataFrame:
 
 def _lap_times_build(rows: DataFrame) -> DataFrame:
     spec = FEED_SPECS["lap_times"]
-    return _with_bucket(latest_per_key(spec.project(rows), list(spec.key)), "lap_times")
+    return latest_per_key(spec.project(rows).repartition("race_id"), list(spec.key))
+
+
+def lap_times_table(spark: SparkSession, ws: Workspace) -> KeyedTable:
+    return KeyedTable(spark, table_path(ws, "lap_times"), FEED_SPECS["lap_times"].key, ws.owned, group="race_id", version="file_date")
 
 
 def _results_handler(spark: SparkSession, ws: Workspace, stream: str, table: str, build, after=None):
@@ -68,11 +74,16 @@ def start_results_upsert(spark: SparkSession, folder: str, ws: Workspace, availa
 
 
 def start_lap_times_upsert(spark: SparkSession, folder: str, ws: Workspace, available_now: bool = True) -> StreamingQuery:
-    """Keep the processed lap_times table current; the latest delivery wins per lap."""
-    keys = FEED_SPECS["lap_times"].key
+    """Keep the processed lap_times table current; the latest delivery wins per lap.
 
-    def handle(batch: DataFrame, _: int) -> None:
-        upsert_partitioned(spark, table_path(ws, "lap_times"), _lap_times_build(batch), keys, BUCKET, version="file_date")
+    A micro-batch that runs again after a failure replaces its own rows.
+    """
+    table = lap_times_table(spark, ws)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if len(table.batches()) >= MOST_BATCHES:
+            table.compact(["race_id"])
+        table.append(f"{batch_id:012d}", _lap_times_build(batch))
 
     return run_stream(delivery_stream(spark, folder, "lap_times"), handle, ws.checkpoint("lap_times"), available_now)
 
@@ -125,6 +136,8 @@ def start_driver_standings(
 
 
 def read_streamed(spark: SparkSession, ws: Workspace, name: str) -> DataFrame | None:
+    if name == "lap_times":
+        return lap_times_table(spark, ws).current()
     df = read_table(spark, table_path(ws, name))
     if df is None:
         return None
