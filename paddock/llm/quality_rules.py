@@ -63,7 +63,8 @@ def gram_counts(docs: DataFrame) -> np.ndarray:
 
 def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """For each counter, the logarithm of its share among trusted documents over that in all."""
-    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id")
+    # Ids travel to the texts, not texts to the ids: a text is hundreds of times as large.
+    trusted = F.broadcast(labels.where("quality = 1 and doc_id is not null").select("doc_id"))
     corpus, good = gram_counts(docs), gram_counts(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
     part = good.sum(axis=1, keepdims=True) / np.maximum(corpus.sum(axis=1, keepdims=True), 1)
     expected = part * (corpus + PRIOR_WORDS)

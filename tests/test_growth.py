@@ -2,7 +2,10 @@
 
 import re
 
+import numpy as np
+
 from paddock import schemas
+from paddock.llm import quality_rules
 from paddock.operators.keyed import KeyedTable
 from paddock.plans import racecraft
 from paddock.sources.landing import FEEDS
@@ -56,3 +59,15 @@ def test_laps_of_races_without_news_stay_where_they_are(spark, tmp_path):
         rows = table.current()
         assert {(r.race_id, r.lap, r.ms) for r in rows.collect()} == want and rows.count() == len(want)
         table.compact()
+
+
+def test_texts_stay_in_place_when_trusted_ones_are_counted(spark, monkeypatch):
+    seen, key = [], "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(quality_rules, "gram_counts", lambda docs: seen.append(docs) or np.zeros((2, 1)))
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        quality_rules.log_ratios(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, quality int"))
+        assert any("BroadcastHashJoin" in step for step in plan(seen[1]))
+    finally:
+        spark.conf.set(key, before)
