@@ -150,6 +150,29 @@ def _one_result_per_car(df: DataFrame) -> DataFrame:
     return lowest_per_key(df, ["file_date", "race_id", "driver_id"], "result_id")
 
 
+def _by(keys):
+    return lambda df: distinct_rows(df, ["file_date", *keys])
+
+
+def _by_race(keys):
+    """As ``_by``, comparing rows after they were moved to their race: large feeds hold few repeats to leave behind."""
+    return lambda df: distinct_rows(df.repartition("race_id"), ["file_date", *keys])
+
+
+def _distinct_laps(df: DataFrame) -> DataFrame:
+    """One row per car and lap within a delivery; only cars with repeated laps are moved to compare their rows.
+
+    A car's laps from 0 to 127 are counted as bits. With fewer bits than rows, some
+    lap is repeated or has another number, and the car's rows are compared. Every task gets
+    the hashes of those cars, 8 bytes for each; cars with equal hashes are treated as one.
+    """
+    bits = [f"bit_count(bit_or(if(lap BETWEEN {k} AND {k + 63}, shiftleft(1L, lap - {k}), 0L)))" for k in (0, 64)]
+    df = df.withColumn("_car", F.xxhash64("file_date", "race_id", "driver_id"))
+    repeated = df.groupBy("_car").agg(F.expr(f"{' + '.join(bits)} < count(*)").alias("_repeats")).where("_repeats").select("_car")
+    apart, compared = (df.join(F.broadcast(repeated), "_car", how).drop("_car") for how in ("left_anti", "left_semi"))
+    return apart.unionByName(_by_race(["race_id", "driver_id", "lap"])(compared))
+
+
 @dataclass(frozen=True)
 class Feed:
     name: str
@@ -172,15 +195,6 @@ class Feed:
         return "race_id" in self.key
 
 
-def _by(keys):
-    return lambda df: distinct_rows(df, ["file_date", *keys])
-
-
-def _by_race(keys):
-    """As ``_by``, comparing rows after they were moved to their race: large feeds hold few repeats to leave behind."""
-    return lambda df: distinct_rows(df.repartition("race_id"), ["file_date", *keys])
-
-
 FEED_SPECS: dict[str, Feed] = {
     "circuits": Feed("circuits", "dimension", ("circuit_id",), _circuits, _by(["circuit_id"])),
     "races": Feed(
@@ -213,7 +227,7 @@ FEED_SPECS: dict[str, Feed] = {
         "fact",
         ("race_id", "driver_id", "lap"),
         _lap_times,
-        _by_race(["race_id", "driver_id", "lap"]),
+        _distinct_laps,
         partition_by=BUCKET,
         bucket_width=1_000,
     ),

@@ -3,11 +3,13 @@
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.llm import quality_rules
 from paddock.operators.keyed import KeyedTable
 from paddock.plans import racecraft
+from paddock.plans.feeds import FEED_SPECS
 from paddock.sources.landing import FEEDS
 
 
@@ -49,6 +51,16 @@ def test_race_trace_moves_laps_once(spark):
     assert _moved(racecraft.race_trace(laps)) == 1
 
 
+def test_loaded_laps_stay_in_place_unless_their_car_has_repeats(spark):
+    laps = spark.range(0, 400, 1, 4).selectExpr(
+        "1L AS race_id", "id % 4 AS driver_id", "int(CASE WHEN id % 4 < 2 THEN id div 4 WHEN id % 4 = 2 THEN id div 8 ELSE 1000 + id END) AS lap",
+        "'1:30' AS time", "'2021-03-28' AS file_date", "int(id div 100) AS part",
+    )
+    rows = FEED_SPECS["lap_times"].dedupe(laps).withColumn("at", F.spark_partition_id()).collect()
+    assert sorted((r.driver_id, r.lap) for r in rows) == sorted({(r.driver_id, r.lap) for r in laps.collect()})
+    assert len(rows) == 350 and all(r.at == r.part for r in rows if r.driver_id < 2)
+
+
 def test_laps_of_races_without_news_stay_where_they_are(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/laps", ("race_id", "lap"), group="race_id", version="file_date")
     columns = "race_id long, lap int, ms int, file_date string"
