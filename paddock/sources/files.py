@@ -44,6 +44,12 @@ def file_stamps(spark: SparkSession, path: str) -> dict[str, int]:
     return out
 
 
+def tree_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created during the same run."""
     fs, hpath = _fs_and_path(spark, path)
