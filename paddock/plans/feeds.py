@@ -160,16 +160,22 @@ def _by_race(keys):
 
 
 def _distinct_laps(df: DataFrame) -> DataFrame:
-    """One row per car and lap within a delivery; only cars with repeated laps are moved to compare their rows.
+    """One row per car and lap within a delivery; only repeated laps are moved to compare their rows.
 
-    A car's laps from 0 to 127 are counted as bits. With fewer bits than rows, some
-    lap is repeated or has another number, and the car's rows are compared. Every task gets
-    the hashes of those cars, 8 bytes for each; cars with equal hashes are treated as one.
+    A car's laps from 0 to 127 are bits. Those set by ``bit_or`` but not by ``bit_xor``
+    came an even number of times. If twice each, and all others once, explains the car's
+    number of rows, only they are compared, else all its rows are. Every task gets a hash
+    and these bits, 24 bytes, for each car with repeats; cars with equal hashes are treated as one.
     """
-    bits = [f"bit_count(bit_or(if(lap BETWEEN {k} AND {k + 63}, shiftleft(1L, lap - {k}), 0L)))" for k in (0, 64)]
+    bit = "if(lap BETWEEN {0} AND {0} + 63, shiftleft(1L, lap - {0}), 0L)"
     df = df.withColumn("_car", F.xxhash64("file_date", "race_id", "driver_id"))
-    repeated = df.groupBy("_car").agg(F.expr(f"{' + '.join(bits)} < count(*)").alias("_repeats")).where("_repeats").select("_car")
-    apart, compared = (df.join(F.broadcast(repeated), "_car", how).drop("_car") for how in ("left_anti", "left_semi"))
+    sums = [F.expr(f"bit_{how}({bit.format(k)})").alias(f"_{how}{k}") for k in (0, 64) for how in ("or", "xor")]
+    cars = df.groupBy("_car").agg(F.count("*").alias("_rows"), *sums).where("bit_count(_or0) + bit_count(_or64) < _rows")
+    twice = "bit_count(_or0) + bit_count(_or64) + bit_count(_or0 & ~_xor0) + bit_count(_or64 & ~_xor64) = _rows"
+    repeats = cars.select(F.col("_car").alias("_of"), *(F.expr(f"if({twice}, _or{k} & ~_xor{k}, -1L)").alias(f"_twice{k}") for k in (0, 64)))
+    hit = F.expr("CASE WHEN lap BETWEEN 0 AND 63 THEN _twice0 & shiftleft(1L, lap) != 0 WHEN lap BETWEEN 64 AND 127 THEN _twice64 & shiftleft(1L, lap - 64) != 0 ELSE true END")
+    same = (F.col("_car") == F.col("_of")) & hit
+    apart, compared = (df.join(F.broadcast(repeats), same, how).drop("_car") for how in ("left_anti", "left_semi"))
     return apart.unionByName(_by_race(["race_id", "driver_id", "lap"])(compared))
 
 

@@ -69,7 +69,7 @@ def table_path(ws: Workspace, feed: str) -> str:
 
 def fact_table(spark: SparkSession, ws: Workspace, feed: str) -> KeyedTable:
     spec = FEED_SPECS[feed]
-    return KeyedTable(spark, table_path(ws, feed), spec.key, ws.owned, group="race_id" if spec.key_fixes_partition else None)
+    return KeyedTable(spark, table_path(ws, feed), spec.key, ws.owned, group=("race_id", "driver_id") if spec.key_fixes_partition else None)
 
 
 def load_delivery(

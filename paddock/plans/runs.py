@@ -24,12 +24,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.keyed import KeyedTable
+from paddock.operators.keyed import REMOVED, KeyedTable
 from paddock.operators.merge import check_unambiguous, upsert_columns
 from paddock.operators.tables import (
     partition_values,
@@ -110,14 +110,23 @@ def _changed_keys(prev: DataFrame, cur: DataFrame, key: str, cols: Sequence[str]
     return j.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(key)
 
 
-def _touched_results(results: DataFrame, delivered: DataFrame, old: dict, new: dict) -> DataFrame:
+def _stored(ws: Workspace, name: str, rows: DataFrame) -> DataFrame:
+    """``rows``, written first. Spark then knows how few they are, and sends them to large tables instead of moving those."""
+    path = ws.staging(name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _touched_results(ws: Workspace, results: DataFrame, delivered: DataFrame, old: dict, new: dict) -> DataFrame:
     """Current results that were delivered, or of which a dimension row changed, in one pass over them."""
     changed = {f: _changed_keys(old[f], new[f], FEED_SPECS[f].key[0], cols) for f, cols in _WATCHED.items()}
     races = new["races"].join(changed["circuits"], "circuit_id", "left_semi").select("race_id").union(changed["races"])
     marks = {"result_id": delivered, "race_id": races, "driver_id": changed["drivers"], "constructor_id": changed["constructors"]}
-    for key, keys in marks.items():
-        results = results.join(keys.select(key).distinct().withColumn(f"_{key}", F.lit(True)), key, "left")
-    return results.where(F.coalesce(*(F.col(f"_{key}") for key in marks), F.lit(False))).drop(*(f"_{key}" for key in marks))
+    found = _stored(ws, "changed", reduce(DataFrame.union, (keys.select(F.lit(key).alias("key"), F.col(key).alias("id")).distinct() for key, keys in marks.items())))
+    for key in marks:
+        results = results.join(found.where(F.col("key") == key).select(F.col("id").alias(key), F.lit(True).alias(f"_{key}")), key, "left")
+    touched = results.where(F.coalesce(*(F.col(f"_{key}") for key in marks), F.lit(False))).drop(*(f"_{key}" for key in marks))
+    return _stored(ws, "touched", touched)
 
 
 def update_race_results(
@@ -128,34 +137,34 @@ def update_race_results(
     The result has ``before`` and ``after``, each NULL where there is no such row.
     Snapshots count up to ``as_of``, by default ``file_date``.
     """
-    results, stored = fact_table(spark, ws, "results"), presentation_table(spark, ws, "race_results")
+    results, stored = fact_table(spark, ws, "results"), _with_room(presentation_table(spark, ws, "race_results"))
     dims = {f: marts.current_rows(f, landing.upto(f, as_of or file_date)) for f in _WATCHED}
     touched, before = results.current(), stored.current()
     if before is not None and previous is not None:
         old = {f: marts.current_rows(f, landing.upto(f, previous)) for f in _WATCHED}
-        touched = _touched_results(touched, results.batch(file_date), old, dims)
+        touched = _touched_results(ws, touched, results.batch(file_date), old, dims)
     after = marts.race_results(touched, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], clock, ["result_id"])
-    rows = after.select("result_id", F.struct(*after.columns).alias("after"))
+    label = stored.next_label()
     if before is None:
-        changes = rows.withColumn("before", F.lit(None).cast(rows.schema["after"].dataType))
-    else:
-        before = before.join(touched.select("result_id"), "result_id", "left_semi")
-        before = before.select("result_id", F.struct(*after.columns).alias("before"))
-        values = [c for c in after.columns if c != "created_date"]
-        same = F.struct(*(F.col(f"before.{c}") for c in values)).eqNullSafe(F.struct(*(F.col(f"after.{c}") for c in values)))
-        changes = rows.join(before, "result_id", "full_outer").where(F.col("before").isNull() | F.col("after").isNull() | ~same)
-    path = ws.staging("race_results")
-    changes.write.parquet(path)
-    changes = spark.read.parquet(path)
-    gone = changes.where("after IS NULL").select("before.*")
-    _append(stored, changes.where("after IS NOT NULL").select("after.*"), gone)
+        stored.append(label, after)
+        rows = stored.batch(label).select("result_id", F.struct(*after.columns).alias("after"))
+        return rows.withColumn("before", F.lit(None).cast(rows.schema["after"].dataType))
+    rows = after.select("result_id", F.struct(*after.columns).alias("after"))
+    before = before.join(touched.select("result_id"), "result_id", "left_semi")
+    before = before.select("result_id", F.struct(*after.columns).alias("before"))
+    values = [c for c in after.columns if c != "created_date"]
+    same = F.struct(*(F.col(f"before.{c}") for c in values)).eqNullSafe(F.struct(*(F.col(f"after.{c}") for c in values)))
+    changes = rows.join(before, "result_id", "full_outer").where(F.col("before").isNull() | F.col("after").isNull() | ~same)
+    changes = _stored(ws, "race_results", changes)
+    stored.append(label, changes.where("after IS NOT NULL").select("after.*"), changes.where("after IS NULL").select("before.*"))
     return changes
 
 
-def _append(table: KeyedTable, rows: DataFrame, removed: DataFrame | None = None) -> None:
+def _with_room(table: KeyedTable) -> KeyedTable:
+    """The table, compacted if it has too many batches to take another."""
     if len(table.batches()) >= MOST_BATCHES:
         table.compact()
-    table.append(table.next_label(), rows, removed)
+    return table
 
 
 def update_standings(spark: SparkSession, ws: Workspace, changes: DataFrame) -> list[int]:
@@ -184,10 +193,14 @@ def update_standings(spark: SparkSession, ws: Workspace, changes: DataFrame) ->
 
 def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Column) -> None:
     """Merge one delivery into calculated_race_results (see module notes)."""
-    table = presentation_table(spark, ws, "calculated_race_results")
+    table = _with_room(presentation_table(spark, ws, "calculated_race_results"))
     target = table.current()
     results = fact_table(spark, ws, "results")
     delivery = results.current().where(F.col("file_date") == F.lit(file_date))
+    if target is None:
+        target = spark.createDataFrame([], marts.SCORED_DDL).where("false")
+    else:
+        delivery = _stored(ws, "delivered", delivery)
     src = marts.scored_rows(
         delivery,
         read_processed(spark, ws, "races"),
@@ -195,23 +208,18 @@ def merge_scored(spark: SparkSession, ws: Workspace, file_date: str, clock: Colu
         read_processed(spark, ws, "constructors"),
     )
     keys = ["race_id", "driver_id"]
-    if target is None:
-        target = spark.createDataFrame([], marts.SCORED_DDL)
     target = target.join(delivery.select(*keys), keys, "left_semi").select(*marts.SCORED_COLUMNS)
     check_unambiguous(target, src, keys)
     inserted = [c for c in marts.SCORED_COLUMNS if c not in ("created_date", "updated_date")]
     updated = ("position", "points", "calculated_points")
     merged = upsert_columns(
-        target,
+        target.withColumn(REMOVED, F.lit(True)),
         src,
         keys,
-        update={c: F.col(f"s.{c}") for c in updated} | {"updated_date": clock},
-        insert={c: F.col(f"s.{c}") for c in inserted} | {"created_date": clock},
+        update={c: F.col(f"s.{c}") for c in updated} | {"updated_date": clock, REMOVED: F.lit(False)},
+        insert={c: F.col(f"s.{c}") for c in inserted} | {"created_date": clock, REMOVED: F.lit(False)},
     )
-    path = ws.staging("scored")
-    merged.join(src.select(*keys).withColumn("_kept", F.lit(True)), keys, "left").write.parquet(path)
-    merged = spark.read.parquet(path)
-    _append(table, merged.where("_kept").drop("_kept"), merged.where("_kept IS NULL").drop("_kept"))
+    table.append(table.next_label(), merged)
 
 
 # ---------------------------------------------------------------- runs

@@ -53,7 +53,7 @@ def _lap_times_build(rows: DataFrame) -> DataFrame:
 
 
 def lap_times_table(spark: SparkSession, ws: Workspace) -> KeyedTable:
-    return KeyedTable(spark, table_path(ws, "lap_times"), FEED_SPECS["lap_times"].key, ws.owned, group="race_id", version="file_date")
+    return KeyedTable(spark, table_path(ws, "lap_times"), FEED_SPECS["lap_times"].key, ws.owned, group=("race_id", "driver_id"), version="file_date")
 
 
 def _results_handler(spark: SparkSession, ws: Workspace, stream: str, table: str, build, after=None):

@@ -2,15 +2,18 @@
 
 import re
 
+import deliveries as d
 import numpy as np
 from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.llm import quality_rules
 from paddock.operators.keyed import KeyedTable
-from paddock.plans import racecraft
+from paddock.plans import marts, racecraft, runs
 from paddock.plans.feeds import FEED_SPECS
+from paddock.plans.ingest import fact_table
 from paddock.sources.landing import FEEDS
+from paddock.workspace import Workspace
 
 
 def plan(df) -> list[str]:
@@ -61,6 +64,44 @@ def test_loaded_laps_stay_in_place_unless_their_car_has_repeats(spark):
     assert len(rows) == 350 and all(r.at == r.part for r in rows if r.driver_id < 2)
 
 
+def test_only_repeated_laps_are_moved(spark):
+    laps = [(car, lap, 90 + lap, lap % 4) for car in range(40) for lap in (*range(100), 7, 70)]
+    laps += [(50, lap, 90, 0) for lap in (3, 3, 3, 4, 130, 130, None, None)]
+    rows = spark.createDataFrame(laps, "driver_id long, lap int, ms int, part int").repartition(4, "part").selectExpr("*", "1L AS race_id", "'2021-03-28' AS file_date")
+    rows = rows.withColumn("part", F.spark_partition_id()).localCheckpoint()
+    found = FEED_SPECS["lap_times"].dedupe(rows).withColumn("at", F.spark_partition_id()).collect()
+    assert sorted((r.driver_id, r.lap or 0) for r in found) == sorted({(car, lap or 0) for car, lap, _, _ in laps})
+    assert all(r.at == r.part for r in found if r.driver_id < 40 and r.lap not in (7, 70))
+
+
+def test_laps_of_cars_without_news_stay_where_they_are(spark, tmp_path):
+    laps = fact_table(spark, Workspace(f"{tmp_path}"), "lap_times")
+    columns = "race_id long, driver_id long, lap int, ms int"
+    laps.append("1", spark.createDataFrame([(1, 1, 1, 90), (1, 2, 1, 91), (1, 2, 2, 92), (1, None, 1, 93)], columns))
+    laps.append("2", spark.createDataFrame([(1, 2, 2, 80), (1, None, 1, 81)], columns))
+    rows = laps.current()
+    assert sorted(r.ms for r in rows.collect()) == [80, 81, 90, 91, 93]
+    assert any("Join" in step and "driver_id" in step and "LeftAnti" in step for step in plan(rows))
+
+
+def test_later_deliveries_pick_the_results_they_touch_once(spark, monkeypatch):
+    """Tables read from files of their own have a known size, so joins need not move all stored results."""
+    days, read = ("2021-03-21", "2021-03-28"), []
+    land = d.write(
+        spark, races=[d.race(5, 2019, f) for f in days], circuits=[d.circuit(f) for f in days], constructors=[d.team(f) for f in days],
+        drivers=[d.driver(k, f) for k in (1, 2) for f in days], results=[d.result(1, 5, 1, 1, 25, days[0]), d.result(2, 5, 2, 2, 18, days[1])],
+    )
+    for name in ("race_results", "scored_rows"):
+        made = getattr(marts, name)
+        monkeypatch.setattr(marts, name, lambda results, *others, made=made: read.append(results.inputFiles()) or made(results, *others))
+    ws = Workspace.create(spark, "test-touched")
+    runs.process_batch(spark, land, ws, days[0])
+    read.clear()
+    runs.process_batch(spark, land, ws, days[1], days[:1])
+    assert len(read) == 2 and all(files and not any("/processed/" in f for f in files) for files in read)
+    assert [runs.table_rows(spark, ws, t) for t in runs.PRESENTATION_TABLES] == [2, 2, 1, 2]
+
+
 def test_laps_of_races_without_news_stay_where_they_are(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/laps", ("race_id", "lap"), group="race_id", version="file_date")
     columns = "race_id long, lap int, ms int, file_date string"
